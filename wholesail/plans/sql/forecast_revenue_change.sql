@@ -1,0 +1,5 @@
+SELECT CAST(sum(l_extendedprice * l_discount) AS DECIMAL(38,4)) AS revenue
+FROM wh_lineitem
+WHERE l_shipdate >= DATE '1994-01-01' AND l_shipdate < DATE '1994-01-01' + INTERVAL 1 YEAR
+  AND l_discount BETWEEN 0.06 - 0.01 AND 0.06 + 0.01
+  AND l_quantity < 24

@@ -1,0 +1,6 @@
+SELECT o_orderpriority, CAST(count(*) AS BIGINT) AS order_count
+FROM wh_orders
+WHERE o_orderdate >= DATE '1993-07-01' AND o_orderdate < DATE '1993-07-01' + INTERVAL 3 MONTH
+  AND EXISTS (SELECT * FROM wh_lineitem WHERE l_orderkey = o_orderkey AND l_commitdate < l_receiptdate)
+GROUP BY o_orderpriority
+ORDER BY o_orderpriority

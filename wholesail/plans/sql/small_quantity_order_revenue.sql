@@ -1,0 +1,5 @@
+SELECT CAST(sum(l_extendedprice) AS DOUBLE) / 7.0 AS avg_yearly
+FROM wh_lineitem, wh_part
+WHERE p_partkey = l_partkey AND p_brand = 'Brand#23' AND p_container = 'MED BOX'
+  AND 5 * l_quantity * (SELECT count(l_quantity) FROM wh_lineitem i WHERE i.l_partkey = p_partkey)
+      < (SELECT sum(l_quantity) FROM wh_lineitem i WHERE i.l_partkey = p_partkey)
