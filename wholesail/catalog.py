@@ -17,6 +17,8 @@ from wholesail import schema
 
 Warehouse = dict[str, DataFrame]
 
+RAW_SCHEMAS = {"refresh_files": "file_name string, line_no int, line string"}
+
 
 def read_warehouse(spark: SparkSession, folder: str, prefix: str = "wh_") -> Warehouse:
     """Open the eight tables stored as ``<folder>/<prefix><table>.parquet``.
@@ -28,13 +30,17 @@ def read_warehouse(spark: SparkSession, folder: str, prefix: str = "wh_") -> War
 
 
 def read_table(spark: SparkSession, folder: str, table: str, prefix: str = "wh_") -> DataFrame:
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{prefix}{table}.parquet")
-    return df.select(*schema.column_names(table))
+    """One table, read with its declared schema: no footer has to be read on
+    the driver to infer it, and a file in another layout fails loudly."""
+    path = f"{folder.rstrip('/')}/{prefix}{table}.parquet"
+    return spark.read.schema(schema.struct_type(table)).parquet(path)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open any other table of the folder, such as ``refresh_files``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    known = RAW_SCHEMAS.get(name)
+    return spark.read.schema(known).parquet(path) if known else spark.read.parquet(path)
 
 
 def shared_root(spark: SparkSession) -> str:
