@@ -318,3 +318,65 @@ def apply_refresh_stream(spark, folder):
     t = read_warehouse(spark, folder)
     return _stream(spark, t, folder, fresh_folder(spark, "refresh_stream"))
 
+
+
+# Generation. The scale is the one the given tables are at (their order
+# count over the orders per unit of scale), so the work grows with them.
+
+def _scale(spark, folder) -> float:
+    from wholesail.generate import dists
+
+    return read_warehouse(spark, folder)["orders"].count() / dists.BASE_ROWS["orders"]
+
+
+def generate_warehouse(spark, folder):
+    from wholesail.generate import tables as gen
+
+    root = fresh_folder(spark, "generated")
+    for name, df in gen.generate_warehouse(spark, _scale(spark, folder)).items():
+        df.write.parquet(f"{root}/wh_{name}.parquet")
+    return reports.table_counts(read_warehouse(spark, root))
+
+
+def generate_table_chunk(spark, folder):
+    """Chunk 2 of 4 of orders, stored and read back."""
+    from wholesail.generate import tables as gen
+
+    chunk = gen.gen_chunk(spark, "orders", _scale(spark, folder), 4, 2)
+    return _stored(spark, chunk, "orders_chunk", "o_orderkey")
+
+
+def generate_text_column(spark, folder):
+    """A generated comment for every part of the given tables."""
+    from wholesail.generate import prose
+
+    parts = read_warehouse(spark, folder)["part"].select("p_partkey")
+    return prose.with_text(parts, "p_partkey", "generated_comment", 5, 22)
+
+
+def generate_refresh_batch(spark, folder):
+    """Refresh batch 1 at the tables' scale: new orders with their line
+    counts; lines and delete keys are stored beside them."""
+    from wholesail.generate import tables as gen
+
+    orders, lines, deletes = gen.gen_refresh_batch(spark, _scale(spark, folder), 1)
+    root = fresh_folder(spark, "refresh_batch")
+    lines.write.parquet(f"{root}/lineitem")
+    deletes.write.parquet(f"{root}/deletes")
+    orders.write.parquet(f"{root}/orders")
+    counts = spark.read.parquet(f"{root}/lineitem").groupBy("l_orderkey").agg(F.count(F.lit(1)).alias("n_lines"))
+    return spark.read.parquet(f"{root}/orders").join(
+        counts, F.col("o_orderkey") == F.col("l_orderkey"), "left"
+    ).drop("l_orderkey")
+
+
+def check_reproducible(spark, folder):
+    from wholesail.generate import tables as gen
+
+    return _stored(
+        spark,
+        gen.check_reproducible(spark, _scale(spark, folder), tables=("part", "orders", "lineitem")),
+        "reproducible",
+        "table_name",
+        "run",
+    )
