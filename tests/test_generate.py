@@ -119,8 +119,11 @@ def test_keys_and_references_hold(spark):
     assert validate.check_order_derivations(t).count() == 0
 
 
-def test_chunks_and_task_counts_agree(spark):
-    found = gen.check_reproducible(spark, 0.002, tables=("partsupp", "lineitem"), parallelisms=(1, 5)).collect()
+def test_chunks_and_task_counts_agree(spark, tmp_path):
+    found = gen.check_reproducible(
+        spark, 0.002, str(tmp_path), tables=("partsupp", "lineitem"), parallelisms=(1, 5)
+    ).collect()
+    assert len(found) == 6
     for table in ("partsupp", "lineitem"):
         runs = {(r.row_count, r.checksum, r.last_row) for r in found if r.table_name == table}
         assert len(runs) == 1

@@ -420,30 +420,41 @@ def fingerprint(df: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def check_reproducible(spark: SparkSession, sf: float, tables=("part", "partsupp", "orders", "lineitem"), parallelisms=(1, 3, 8)) -> DataFrame:
-    """Fingerprints of tables generated with different task counts, plus a
-    run assembled from chunks; equal rows mean parallelism changes
-    nothing."""
+def check_reproducible(
+    spark: SparkSession,
+    sf: float,
+    root: str,
+    tables=("part", "partsupp", "orders", "lineitem"),
+    parallelisms=(1, 3, 8),
+    chunks: int = 4,
+) -> DataFrame:
+    """Fingerprints of tables generated with different task counts, and of
+    the same table assembled from ``chunks`` separately generated chunks;
+    equal rows mean parallelism changes nothing. Each run is written under
+    ``root`` first and fingerprinted from storage, so every job plans one
+    generation only."""
     from functools import reduce
 
-    keys = {t: list(schema.PRIMARY_KEYS[t]) for t in schema.TABLES}
     parts = []
     for table in tables:
+        key = list(schema.PRIMARY_KEYS[table])
+        runs = {}
         for tasks in parallelisms:
+            path = f"{root}/{table}/tasks={tasks}"
             if table in ("orders", "lineitem"):
                 o, l = gen_orders_and_lines(spark, sf, tasks=tasks)
-                df = o if table == "orders" else l
+                (o if table == "orders" else l).write.parquet(path)
             else:
-                df = GENERATORS[table](spark, sf, tasks=tasks)
+                GENERATORS[table](spark, sf, tasks=tasks).write.parquet(path)
+            runs[f"{tasks} tasks"] = path
+        path = f"{root}/{table}/chunked"
+        for step in range(1, chunks + 1):
+            gen_chunk(spark, table, sf, chunks, step).write.mode("append").parquet(path)
+        runs[f"{chunks} chunks"] = path
+        for run, path in runs.items():
             parts.append(
-                fingerprint(df, keys[table]).select(
-                    F.lit(table).alias("table_name"), F.lit(f"{tasks} tasks").alias("run"), "*"
+                fingerprint(spark.read.parquet(path), key).select(
+                    F.lit(table).alias("table_name"), F.lit(run).alias("run"), "*"
                 )
             )
-        chunked = reduce(DataFrame.unionByName, [gen_chunk(spark, table, sf, 4, s) for s in (1, 2, 3, 4)])
-        parts.append(
-            fingerprint(chunked, keys[table]).select(
-                F.lit(table).alias("table_name"), F.lit("4 chunks").alias("run"), "*"
-            )
-        )
     return reduce(DataFrame.unionByName, parts)

@@ -202,9 +202,16 @@ def validate_warehouse(spark, folder):
     return spark.read.parquet(f"{root}/summary").orderBy("ordinal").drop("ordinal")
 
 
+def _parsed(spark, folder, job):
+    """The refresh files parsed once and stored under the job's folder."""
+    return refresh_files.parse_refresh(
+        read_raw(spark, folder, "refresh_files"), store=fresh_folder(spark, f"{job}_parsed")
+    )
+
+
 def check_refresh_batches(spark, folder):
     t = read_warehouse(spark, folder)
-    parsed = refresh_files.parse_refresh(read_raw(spark, folder, "refresh_files"))
+    parsed = _parsed(spark, folder, "refresh_findings")
     return _stored(spark, refresh.check_refresh_batches(t, parsed), "refresh_findings")
 
 
@@ -224,7 +231,7 @@ def load_warehouse(spark, folder):
 
 
 def load_refresh_files(spark, folder):
-    parsed = refresh_files.parse_refresh(read_raw(spark, folder, "refresh_files"))
+    parsed = _parsed(spark, folder, "refresh_load")
     root = fresh_folder(spark, "refresh_load")
     parsed.orders.write.parquet(f"{root}/orders")
     parsed.lines.write.parquet(f"{root}/lineitem")
@@ -294,7 +301,7 @@ def write_clustered_lineitem(spark, folder):
 
 def apply_refresh_inserts(spark, folder):
     t = read_warehouse(spark, folder)
-    parsed = refresh_files.parse_refresh(read_raw(spark, folder, "refresh_files"))
+    parsed = _parsed(spark, folder, "refresh_inserts")
     orders, lineitem, per_batch = refresh.apply_inserts(t, parsed)
     root = fresh_folder(spark, "refresh_inserts")
     parsed.rejected.write.parquet(f"{root}/quarantine")
@@ -305,7 +312,7 @@ def apply_refresh_inserts(spark, folder):
 
 def apply_refresh_deletes(spark, folder):
     t = read_warehouse(spark, folder)
-    parsed = refresh_files.parse_refresh(read_raw(spark, folder, "refresh_files"))
+    parsed = _parsed(spark, folder, "refresh_deletes")
     orders, lineitem, per_batch = refresh.apply_deletes(t, parsed)
     root = fresh_folder(spark, "refresh_deletes")
     parsed.rejected.write.parquet(f"{root}/quarantine")
@@ -373,10 +380,6 @@ def generate_refresh_batch(spark, folder):
 def check_reproducible(spark, folder):
     from wholesail.generate import tables as gen
 
-    return _stored(
-        spark,
-        gen.check_reproducible(spark, _scale(spark, folder), tables=("part", "orders", "lineitem")),
-        "reproducible",
-        "table_name",
-        "run",
-    )
+    root = fresh_folder(spark, "reproducible")
+    found = gen.check_reproducible(spark, _scale(spark, folder), f"{root}/runs", tables=("part", "lineitem"))
+    return _stored(spark, found, "reproducible_found", "table_name", "run")
