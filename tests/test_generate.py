@@ -41,7 +41,10 @@ def model_order(i, sf):
         if c % 3 == 0:
             c -= 1
     od = _u(rng.O_DATE, 0, dists.ORDER_DATE_SPAN, i)
-    day = lambda n: dt.date(1992, 1, 1) + dt.timedelta(days=n)
+
+    def day(n):
+        return dt.date(1992, 1, 1) + dt.timedelta(days=n)
+
     n = _u(rng.O_LINES, 1, 7, i)
     total, shipped, flags, lines = 0, 0, 0, []
     for j in range(1, n + 1):
