@@ -12,7 +12,8 @@ the functions add what the optimiser cannot find by itself:
   combined map-side instead of landing whole in one task;
 * Q21's three lineitem scans become one aggregation with min/max
   per order;
-* Q2 and Q17 use a window instead of a second, decorrelated scan;
+* Q2 and Q17 take their per-part minimum and mean as aggregations joined
+  back to the rows, which stays skew-safe for a part with a huge share;
 * scalar subqueries (Q11, Q15, Q22) are ``DataFrame.scalar()``.
 
 Every join matches rows as stored: a repeated row counts every time, as
@@ -24,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wholesail.catalog import Warehouse
@@ -86,9 +87,16 @@ def minimum_cost_supplier(
         .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
         .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
     )
-    best = offers.withColumn(
-        "min_cost", F.min("ps_supplycost").over(Window.partitionBy("ps_partkey"))
-    ).filter(F.col("ps_supplycost") == F.col("min_cost"))
+    # The lowest cost per part is an aggregation (combined map-side, so a
+    # part with very many offers never lands whole in one task), joined
+    # back on (part, cost) to keep every tied offer.
+    lowest = offers.groupBy(F.col("ps_partkey").alias("m_partkey")).agg(
+        F.min("ps_supplycost").alias("min_cost")
+    )
+    best = offers.join(
+        lowest,
+        (F.col("ps_partkey") == F.col("m_partkey")) & (F.col("ps_supplycost") == F.col("min_cost")),
+    )
     return (
         best.select(
             "s_acctbal", "s_name", "n_name", "p_partkey", "p_mfgr", "s_address", "s_phone", "s_comment"
@@ -138,7 +146,10 @@ def order_priority_checking(t: Warehouse, date="1993-07-01") -> DataFrame:
     orders = t["orders"].filter(
         _between_dates("o_orderdate", date, shift_months(date, 3))
     ).select("o_orderkey", "o_orderpriority")
-    late = t["lineitem"].filter(F.col("l_commitdate") < F.col("l_receiptdate")).select("l_orderkey")
+    # Distinct keys first: copies of one order's lines combine map-side.
+    late = (
+        t["lineitem"].filter(F.col("l_commitdate") < F.col("l_receiptdate")).select("l_orderkey").distinct()
+    )
     hits = orders.join(late, F.col("o_orderkey") == F.col("l_orderkey"), "left_semi")
     return (
         hits.groupBy("o_orderpriority")
@@ -507,13 +518,12 @@ def small_quantity_order_revenue(t: Warehouse, brand: str = "Brand#23", containe
         .select("l_partkey", "l_quantity", "l_extendedprice")
         .join(parts, F.col("l_partkey") == F.col("p_partkey"))
     )
-    w = Window.partitionBy("l_partkey")
-    with_mean = lines.select(
-        "l_quantity",
-        "l_extendedprice",
-        F.sum("l_quantity").over(w).alias("qty_total"),
-        F.count("l_quantity").over(w).alias("qty_n"),
+    # Per-part totals as an aggregation joined back, so a part with a huge
+    # share of the lines is combined map-side instead of sorted in one task.
+    totals = lines.groupBy(F.col("l_partkey").alias("t_partkey")).agg(
+        F.sum("l_quantity").alias("qty_total"), F.count("l_quantity").alias("qty_n")
     )
+    with_mean = lines.join(totals, F.col("l_partkey") == F.col("t_partkey"))
     # quantity < 0.2 * total / n, kept exact as 5 * quantity * n < total.
     small = with_mean.filter(F.lit(5) * F.col("l_quantity") * F.col("qty_n") < F.col("qty_total"))
     return small.agg(
@@ -679,8 +689,10 @@ def global_sales_opportunity(t: Warehouse, codes=Q22_CODES) -> DataFrame:
     ).scalar()
     # c_acctbal > total / n, kept exact as c_acctbal * n > total.
     rich = customers.filter(F.col("c_acctbal") * stats["n"] > stats["total"])
+    # Distinct customer keys first, so a customer with a huge share of the
+    # orders is one row on the build side of the anti join.
     never = rich.join(
-        t["orders"].select("o_custkey"), F.col("c_custkey") == F.col("o_custkey"), "left_anti"
+        t["orders"].select("o_custkey").distinct(), F.col("c_custkey") == F.col("o_custkey"), "left_anti"
     )
     return (
         never.groupBy("cntrycode")
