@@ -292,7 +292,7 @@ def split_columns(spark, folder):
 
 def write_clustered_lineitem(spark, folder):
     t = read_warehouse(spark, folder)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = layouts.bucket_count(t["lineitem"].count())
     stored = layouts.write_clustered(t["lineitem"], fresh_folder(spark, "lineitem_clustered"), buckets)
     return stored.select(*schema.column_names("lineitem"))
 

@@ -26,6 +26,14 @@ def split_columns(df: DataFrame, table: str, path: str) -> str:
     return path
 
 
+ROWS_PER_BUCKET = 4_000_000
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: a few hundred megabytes each."""
+    return max(1, -(-rows // ROWS_PER_BUCKET))
+
+
 def write_clustered(df: DataFrame, path: str, buckets: int, key: str = "l_orderkey", sort: str = "l_shipdate") -> DataFrame:
     """Store ``df`` bucketed by ``key`` and sorted by ``sort`` in each file.
 
