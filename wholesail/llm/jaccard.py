@@ -252,8 +252,11 @@ def _links_between_groups(docs: DataFrame, groups: DataFrame, percent: int) -> D
     )
     docs = stored(docs.drop("component"), "grouped-texts")
     members = docs.filter(F.col("shared") >= _needed(F.col("n"), F.col("n"), percent))
-    matrix = (
-        members.select("group", "n", "shared", F.explode("tokens").alias("token"))
+    # A linked pair meets in the rarest shingles of both, so these find the
+    # groups to ask; very common shingles never bring texts together.
+    index_size = F.greatest(F.lit(0), F.col("shared") - _needed(F.col("n"), F.col("n"), percent) + 1).cast("int")
+    index = (
+        members.select("group", "n", "shared", F.explode(F.slice("tokens", F.lit(1), index_size)).alias("token"))
         .groupBy("token", "group")
         .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("shared").alias("most_shared"))
     )
@@ -269,14 +272,21 @@ def _links_between_groups(docs: DataFrame, groups: DataFrame, percent: int) -> D
         & (F.col("most") * 100 >= F.col("n_query") * percent)
         & (F.least("shared_query", "most_shared") >= needed)
     )
+    asked = queries.join(index, "token").filter(fits).groupBy("query", "group").agg(F.min(needed).alias("needed"))
+    asked = stored(asked, "groups-to-ask")
+    # The token-group matrix of these groups: which shingles their unions hold.
+    matrix = (
+        members.join(asked.select("group").distinct(), "group", "left_semi")
+        .select("group", F.explode("tokens").alias("token")).distinct()
+    )
     # Shingles beyond the rarest may all be in the group; of the rarest, those
     # in its union are counted.
     bound = F.col("shared_query") - F.col("asked") + F.col("met")
     opened = (
-        queries.join(matrix, "token")
-        .filter(fits)
-        .groupBy("query", "n_query", "shared_query", "asked", "group")
-        .agg(F.count("*").alias("met"), F.min(needed).alias("needed"))
+        asked.join(queries, "query")
+        .join(matrix, ["token", "group"])
+        .groupBy("query", "n_query", "shared_query", "asked", "group", "needed")
+        .agg(F.count("*").alias("met"))
         .filter(bound >= F.col("needed"))
     )
     pairs = opened.join(members.select("group", "id", "n", "shared"), "group").filter(
