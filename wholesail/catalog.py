@@ -7,7 +7,7 @@ read from Parquet, parsed from text files, or generated in memory.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -46,16 +46,16 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables to.
 
-    On a cluster this is ``spark.checkpoint.dir``, which names storage every
-    executor can reach. Only when the session leaves it unset (a local run
-    or a test) is a fresh folder made and set as the checkpoint directory.
+    This is the session's checkpoint folder, set by ``spark.checkpoint.dir`` or
+    ``setCheckpointDir``, which names storage every executor can reach. Only a
+    local session may leave it unset; it then gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc))
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc))
     if not root:
-        root = tempfile.mkdtemp(prefix="wholesail-")
-        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
-        _LOCAL_ROOTS[id(sc)] = root
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _LOCAL_ROOTS[id(sc)] = tempfile.mkdtemp(prefix="wholesail-")
     return root.rstrip("/")
 
 

@@ -271,7 +271,7 @@ def read_answer_file(spark, folder):
 
 def write_delimited_lines(spark, folder):
     t = read_warehouse(spark, folder)
-    path = text_formats.write_delimited(t["lineitem"], "lineitem", fresh_folder(spark, "lineitem_tbl"), chunks=4)
+    path = text_formats.write_delimited(t["lineitem"], "lineitem", fresh_folder(spark, "lineitem_tbl"))
     return text_formats.read_text_lines(spark, path)
 
 
@@ -280,7 +280,7 @@ def write_insert_dump(spark, folder):
     path = fresh_folder(spark, "supplier_sql")
     statements = text_formats.insert_statements(t["supplier"], "supplier")
     statements.write.parquet(path)
-    text_formats.write_insert_dump(t["supplier"], "supplier", path + "_text", chunks=2)
+    text_formats.write_insert_dump(t["supplier"], "supplier", path + "_text")
     return spark.read.parquet(path)
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail.catalog import Warehouse
@@ -83,6 +83,9 @@ def minimum_cost_supplier(
     )
     offers = (
         t["partsupp"]
+        # No null cost is the lowest; saying so here lets both uses of the
+        # offers share one scan and shuffle.
+        .filter(F.col("ps_supplycost").isNotNull())
         .select("ps_partkey", "ps_suppkey", "ps_supplycost")
         .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
         .join(suppliers, F.col("ps_suppkey") == F.col("s_suppkey"))
@@ -223,10 +226,18 @@ def volume_shipping(t: Warehouse, nation1: str = "GALMERE", nation2: str = "OSTE
     lines = t["lineitem"].filter(
         F.col("l_shipdate").between(F.lit(dt.date(1995, 1, 1)), F.lit(dt.date(1996, 12, 31)))
     ).select("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"), revenue().alias(REV))
-    joined = (
-        lines.join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
-        .join(t["orders"].select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"))
+    # Sums per supplier come first: lines of a supplier that ships much are
+    # never gathered.
+    orders = (
+        t["orders"].select("o_orderkey", "o_custkey")
         .join(customers, F.col("o_custkey") == F.col("c_custkey"))
+        .select("o_orderkey", "cust_nation")
+    )
+    joined = (
+        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy("l_suppkey", "cust_nation", "l_year")
+        .agg(F.sum(REV).alias(REV))
+        .join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))
         .filter(
             ((F.col("supp_nation") == nation1) & (F.col("cust_nation") == nation2))
             | ((F.col("supp_nation") == nation2) & (F.col("cust_nation") == nation1))
@@ -499,11 +510,13 @@ def parts_supplier_relationship(
         t["partsupp"]
         .select("ps_partkey", "ps_suppkey")
         .join(parts, F.col("ps_partkey") == F.col("p_partkey"))
+        .select("p_brand", "p_type", "p_size", "ps_suppkey")
+        .distinct()
         .join(complaints, F.col("ps_suppkey") == F.col("s_suppkey"), "left_anti")
     )
     return (
         offers.groupBy("p_brand", "p_type", "p_size")
-        .agg(F.count_distinct("ps_suppkey").alias("supplier_cnt"))
+        .agg(F.count("ps_suppkey").alias("supplier_cnt"))
         .orderBy(F.col("supplier_cnt").desc(), "p_brand", "p_type", "p_size")
     )
 
@@ -513,17 +526,20 @@ def small_quantity_order_revenue(t: Warehouse, brand: str = "Brand#23", containe
     parts = t["part"].filter(
         (F.col("p_brand") == brand) & (F.col("p_container") == container)
     ).select("p_partkey")
+    # Lines of a part that agree in quantity pass or fail together. There are
+    # few quantities, so the part's totals are a window over few rows.
     lines = (
         t["lineitem"]
+        .filter(F.col("l_quantity").isNotNull())
         .select("l_partkey", "l_quantity", "l_extendedprice")
         .join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        .groupBy("l_partkey", "l_quantity")
+        .agg(F.sum("l_extendedprice").alias("l_extendedprice"), F.count(F.lit(1)).alias("n"))
     )
-    # Per-part totals as an aggregation joined back, so a part with a huge
-    # share of the lines is combined map-side instead of sorted in one task.
-    totals = lines.groupBy(F.col("l_partkey").alias("t_partkey")).agg(
-        F.sum("l_quantity").alias("qty_total"), F.count("l_quantity").alias("qty_n")
+    part = Window.partitionBy("l_partkey")
+    with_mean = lines.withColumn("qty_total", F.sum(F.col("l_quantity") * F.col("n")).over(part)).withColumn(
+        "qty_n", F.sum("n").over(part)
     )
-    with_mean = lines.join(totals, F.col("l_partkey") == F.col("t_partkey"))
     # quantity < 0.2 * total / n, kept exact as 5 * quantity * n < total.
     small = with_mean.filter(F.lit(5) * F.col("l_quantity") * F.col("qty_n") < F.col("qty_total"))
     return small.agg(
@@ -630,8 +646,8 @@ def suppliers_kept_orders_waiting(t: Warehouse, nation: str = "ESTRAVIA") -> Dat
     One aggregation over lineitem replaces the EXISTS and NOT EXISTS
     self-joins: per order, the smallest and largest supplier key tell
     whether it has two suppliers, and the smallest and largest key among
-    late lines whether exactly one supplier was late. A late line then
-    qualifies exactly when its order has both properties.
+    late lines whether exactly one supplier was late. All late lines of such
+    an order are that supplier's, so their number is all that is needed.
     """
     late = F.coalesce(F.col("l_receiptdate") > F.col("l_commitdate"), F.lit(False))
     lines = t["lineitem"].select("l_orderkey", "l_suppkey", late.alias("late"))
@@ -643,9 +659,10 @@ def suppliers_kept_orders_waiting(t: Warehouse, nation: str = "ESTRAVIA") -> Dat
             F.max("l_suppkey").alias("hi"),
             F.min(late_key).alias("late_lo"),
             F.max(late_key).alias("late_hi"),
+            F.count_if("late").alias("late_lines"),
         )
         .filter((F.col("lo") != F.col("hi")) & (F.col("late_lo") == F.col("late_hi")))
-        .select(F.col("l_orderkey").alias("k"))
+        .select("l_orderkey", F.col("late_lo").alias("l_suppkey"), "late_lines")
     )
     finished = (
         t["orders"]
@@ -658,12 +675,9 @@ def suppliers_kept_orders_waiting(t: Warehouse, nation: str = "ESTRAVIA") -> Dat
         "s_suppkey", "s_name"
     )
     waiting = (
-        lines.filter("late")
-        .join(suppliers.select("s_suppkey"), F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
-        .join(orders_one_late, F.col("l_orderkey") == F.col("k"))
-        .join(finished, F.col("l_orderkey") == F.col("o_orderkey"))
+        orders_one_late.join(finished, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("l_suppkey")
-        .agg(F.sum("order_rows").alias("n"))
+        .agg(F.sum(F.col("order_rows") * F.col("late_lines")).alias("n"))
     )
     return (
         waiting.join(suppliers, F.col("l_suppkey") == F.col("s_suppkey"))

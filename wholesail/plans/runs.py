@@ -94,7 +94,7 @@ def report_run(t: Warehouse, out: str, show: bool = True) -> DataFrame:
         stored = spark.read.parquet(f"{out}/{name}")
         if show:
             print(f"== {name}")
-            result.show(truncate=False)
+            stored.show(stored.count(), truncate=False)
         rows.append((i, name, stored.count()))
     done = _counts_frame(spark, rows, "ordinal int, report string, n_rows bigint")
     return done.orderBy("ordinal").select("report", "n_rows")

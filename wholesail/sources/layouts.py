@@ -29,9 +29,13 @@ def split_columns(df: DataFrame, table: str, path: str) -> str:
 ROWS_PER_BUCKET = 4_000_000
 
 
+# Spark allows 100,000; larger tables get larger buckets of several files.
+MAX_BUCKETS = 50_000
+
+
 def bucket_count(rows: int) -> int:
     """Buckets for a table of ``rows`` rows: a few hundred megabytes each."""
-    return max(1, -(-rows // ROWS_PER_BUCKET))
+    return min(MAX_BUCKETS, max(1, -(-rows // ROWS_PER_BUCKET)))
 
 
 def write_clustered(df: DataFrame, path: str, buckets: int, key: str = "l_orderkey", sort: str = "l_shipdate") -> DataFrame:
@@ -40,14 +44,15 @@ def write_clustered(df: DataFrame, path: str, buckets: int, key: str = "l_orderk
     All rows of one key land in one bucket (one file group), so a later
     join or aggregation on the key with the same bucket count needs no
     shuffle; sorted files let Parquet min/max statistics skip row groups
-    outside a date range. Repartitioning on the key first gives every
-    writing task exactly one bucket, hence one file per bucket. Returns the
+    outside a date range. Rebalancing on the key first gives a writing task
+    whole buckets where they are small, and deals a large one, such as that of
+    a key with very many rows, to several tasks with a file each. Returns the
     stored copy, read back.
     """
     spark = df.sparkSession
     name = f"clustered_{uuid.uuid4().hex[:12]}"
     (
-        df.repartition(buckets, key)
+        df.hint("rebalance", buckets, key)
         .write.format("parquet")
         .bucketBy(buckets, key)
         .sortBy(sort)

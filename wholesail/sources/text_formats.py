@@ -2,8 +2,8 @@
 
 Both formats are rendered by one projection per row (``concat`` of typed
 field renderings), so writing is a map-only stage followed by the text
-writer; the requested number of output chunks is a range repartition on
-the table's key, which keeps each chunk a contiguous key range.
+writer. A requested number of chunks is a range repartition on the table's
+key; without one, rows are written as they are read.
 """
 
 from __future__ import annotations
@@ -44,12 +44,20 @@ def delimited_lines(df: DataFrame, table: str, trailing: bool = True) -> DataFra
     return df.select(F.concat(*parts).alias("line"))
 
 
-def write_delimited(df: DataFrame, table: str, path: str, chunks: int, trailing: bool = True) -> str:
-    """Write ``table`` rows as pipe-separated text in ``chunks`` files, each
-    a contiguous range of the primary key, rows in key order, no header."""
+def _in_chunks(df: DataFrame, table: str, chunks: int | None) -> DataFrame:
+    """``df`` as read, or in ``chunks`` contiguous ranges of the primary key
+    with rows in key order."""
+    if chunks is None:
+        return df
     keys = list(schema.PRIMARY_KEYS[table])
-    ordered = df.repartitionByRange(chunks, *keys).sortWithinPartitions(*keys)
-    delimited_lines(ordered, table, trailing).write.mode("errorifexists").text(path)
+    return df.repartitionByRange(chunks, *keys).sortWithinPartitions(*keys)
+
+
+def write_delimited(df: DataFrame, table: str, path: str, chunks: int | None = None, trailing: bool = True) -> str:
+    """Write ``table`` rows as pipe-separated text without a header: a file for
+    each task of ``df``, or ``chunks`` files in key order. A line break inside
+    a text would split its row in two."""
+    delimited_lines(_in_chunks(df, table, chunks), table, trailing).write.mode("errorifexists").text(path)
     return path
 
 
@@ -75,11 +83,10 @@ def insert_statements(df: DataFrame, table: str) -> DataFrame:
     return df.select(*schema.PRIMARY_KEYS[table], statement.alias("statement"))
 
 
-def write_insert_dump(df: DataFrame, table: str, path: str, chunks: int) -> str:
-    """Write one INSERT statement per row as text files, in key order."""
-    keys = list(schema.PRIMARY_KEYS[table])
-    ordered = df.repartitionByRange(chunks, *keys).sortWithinPartitions(*keys)
-    insert_statements(ordered, table).select("statement").write.mode("errorifexists").text(path)
+def write_insert_dump(df: DataFrame, table: str, path: str, chunks: int | None = None) -> str:
+    """Write one INSERT statement per row as text files: one for each task of
+    ``df``, or ``chunks`` files in key order."""
+    insert_statements(_in_chunks(df, table, chunks), table).select("statement").write.mode("errorifexists").text(path)
     return path
 
 
