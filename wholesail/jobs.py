@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wholesail import schema
 from wholesail.catalog import fresh_folder, read_raw, read_warehouse
-from wholesail.operators import refresh, snapshots, validate
+from wholesail.operators import compare, refresh, snapshots, validate
 from wholesail.plans import queries, reports, runs, variants
 from wholesail.sources import answers, layouts, refresh_files, text_formats, warehouse
 from wholesail.streaming.refresh_stream import apply_refresh_stream as _stream
@@ -216,11 +216,21 @@ def check_refresh_batches(spark, folder):
 
 
 def check_answers(spark, folder):
-    return runs.check_answers(read_warehouse(spark, folder), fresh_folder(spark, "check_answers"))
+    """The earlier run answers from the tables as they are once loaded, this
+    one from the tables as delivered."""
+    t = read_warehouse(spark, folder)
+    root = fresh_folder(spark, "check_answers")
+    warehouse.load_warehouse(t, f"{root}/loaded")
+    runs.save_answers(warehouse.loaded_tables(spark, f"{root}/loaded"), f"{root}/saved")
+    return runs.check_answers(t, f"{root}/saved", f"{root}/check")
 
 
 def compare_result_sets(spark, folder):
-    return runs.compare_systems(read_warehouse(spark, folder), fresh_folder(spark, "compare_result_sets"))
+    """Result sets of several systems, given as text lines."""
+    cells = runs.result_file_cells(read_raw(spark, folder, "result_files"), read_raw(spark, folder, "result_classes"))
+    path = fresh_folder(spark, "result_cells")
+    cells.write.parquet(path)
+    return compare.compare_result_sets(spark.read.parquet(path))
 
 
 # Loads and readers.
@@ -302,29 +312,34 @@ def write_clustered_lineitem(spark, folder):
 def apply_refresh_inserts(spark, folder):
     t = read_warehouse(spark, folder)
     parsed = _parsed(spark, folder, "refresh_inserts")
-    orders, lineitem, per_batch = refresh.apply_inserts(t, parsed)
     root = fresh_folder(spark, "refresh_inserts")
     parsed.rejected.write.parquet(f"{root}/quarantine")
-    per_batch.write.parquet(f"{root}/per_batch")
-    snapshots.publish(spark, root, orders, lineitem, step="inserts")
+    # The new rows are worked out once; counts and tables are read from there.
+    planned = refresh.plan_inserts(t["orders"], t["lineitem"], parsed)
+    planned.orders.write.parquet(f"{root}/new_orders")
+    planned.lines.write.parquet(f"{root}/new_lines")
+    new = refresh.Inserted(spark.read.parquet(f"{root}/new_orders"), spark.read.parquet(f"{root}/new_lines"))
+    none = spark.createDataFrame([], "o_orderkey bigint")
+    snapshots.publish_changes(spark, root, 0, new.orders, new.lines, none, step="inserts")
+    refresh.count_inserts(new, parsed).write.parquet(f"{root}/per_batch")
     return spark.read.parquet(f"{root}/per_batch").orderBy("batch")
 
 
 def apply_refresh_deletes(spark, folder):
     t = read_warehouse(spark, folder)
     parsed = _parsed(spark, folder, "refresh_deletes")
-    orders, lineitem, per_batch = refresh.apply_deletes(t, parsed)
     root = fresh_folder(spark, "refresh_deletes")
     parsed.rejected.write.parquet(f"{root}/quarantine")
-    per_batch.write.parquet(f"{root}/per_batch")
-    snapshots.publish(spark, root, orders, lineitem, step="deletes")
+    refresh.count_deletes(t, parsed).write.parquet(f"{root}/per_batch")
+    snapshots.publish_changes(
+        spark, root, 0, t["orders"].limit(0), t["lineitem"].limit(0), refresh.delete_keys(parsed), step="deletes"
+    )
     return spark.read.parquet(f"{root}/per_batch").orderBy("batch")
 
 
 def apply_refresh_stream(spark, folder):
     t = read_warehouse(spark, folder)
-    return _stream(spark, t, folder, fresh_folder(spark, "refresh_stream"))
-
+    return _stream(spark, t, f"{folder.rstrip('/')}/refresh_files.parquet", fresh_folder(spark, "refresh_stream"))
 
 
 # Generation. The scale is the one the given tables are at (their order

@@ -15,12 +15,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wholesail.catalog import Warehouse
-from wholesail.operators import compare
 from wholesail.plans import queries, reports
-from wholesail.plans.oracle import reference_sql
-from wholesail.sources import answers
 
 
 @dataclass(frozen=True)
@@ -28,32 +26,31 @@ class Query:
     name: str
     plan: Callable[[Warehouse], DataFrame]
     key: tuple[str, ...]
-    reference: str
 
 
 POWER_QUERIES = (
-    Query("q01_pricing_summary", queries.pricing_summary, ("l_returnflag", "l_linestatus"), "pricing_summary"),
-    Query("q02_minimum_cost_supplier", queries.minimum_cost_supplier, (), "minimum_cost_supplier"),
-    Query("q03_shipping_priority", queries.shipping_priority, ("l_orderkey",), "shipping_priority"),
-    Query("q04_order_priority_checking", queries.order_priority_checking, ("o_orderpriority",), "order_priority_checking"),
-    Query("q05_local_supplier_volume", queries.local_supplier_volume, ("n_name",), "local_supplier_volume"),
-    Query("q06_forecast_revenue_change", queries.forecast_revenue_change, (), "forecast_revenue_change"),
-    Query("q07_volume_shipping", queries.volume_shipping, ("supp_nation", "cust_nation", "l_year"), "volume_shipping"),
-    Query("q08_national_market_share", queries.national_market_share, ("o_year",), "national_market_share"),
-    Query("q09_product_type_profit", queries.product_type_profit, ("nation", "o_year"), "product_type_profit"),
-    Query("q10_returned_item_reporting", queries.returned_item_reporting, ("c_custkey",), "returned_item_reporting"),
-    Query("q11_important_stock", queries.important_stock, ("ps_partkey",), "important_stock"),
-    Query("q12_shipping_modes_priority", queries.shipping_modes_priority, ("l_shipmode",), "shipping_modes_priority"),
-    Query("q13_customer_distribution", queries.customer_distribution, ("c_count",), "customer_distribution"),
-    Query("q14_promotion_effect", queries.promotion_effect, (), "promotion_effect"),
-    Query("q15_top_supplier", queries.top_supplier, ("s_suppkey",), "top_supplier"),
-    Query("q16_parts_supplier_relationship", queries.parts_supplier_relationship, ("p_brand", "p_type", "p_size"), "parts_supplier_relationship"),
-    Query("q17_small_quantity_order_revenue", queries.small_quantity_order_revenue, (), "small_quantity_order_revenue"),
-    Query("q18_large_volume_customer", queries.large_volume_customer, ("o_orderkey",), "large_volume_customer"),
-    Query("q19_discounted_revenue", queries.discounted_revenue, (), "discounted_revenue"),
-    Query("q20_potential_part_promotion", queries.potential_part_promotion, ("s_name",), "potential_part_promotion"),
-    Query("q21_suppliers_kept_orders_waiting", queries.suppliers_kept_orders_waiting, ("s_name",), "suppliers_kept_orders_waiting"),
-    Query("q22_global_sales_opportunity", queries.global_sales_opportunity, ("cntrycode",), "global_sales_opportunity"),
+    Query("q01_pricing_summary", queries.pricing_summary, ("l_returnflag", "l_linestatus")),
+    Query("q02_minimum_cost_supplier", queries.minimum_cost_supplier, ()),
+    Query("q03_shipping_priority", queries.shipping_priority, ("l_orderkey",)),
+    Query("q04_order_priority_checking", queries.order_priority_checking, ("o_orderpriority",)),
+    Query("q05_local_supplier_volume", queries.local_supplier_volume, ("n_name",)),
+    Query("q06_forecast_revenue_change", queries.forecast_revenue_change, ()),
+    Query("q07_volume_shipping", queries.volume_shipping, ("supp_nation", "cust_nation", "l_year")),
+    Query("q08_national_market_share", queries.national_market_share, ("o_year",)),
+    Query("q09_product_type_profit", queries.product_type_profit, ("nation", "o_year")),
+    Query("q10_returned_item_reporting", queries.returned_item_reporting, ("c_custkey",)),
+    Query("q11_important_stock", queries.important_stock, ("ps_partkey",)),
+    Query("q12_shipping_modes_priority", queries.shipping_modes_priority, ("l_shipmode",)),
+    Query("q13_customer_distribution", queries.customer_distribution, ("c_count",)),
+    Query("q14_promotion_effect", queries.promotion_effect, ()),
+    Query("q15_top_supplier", queries.top_supplier, ("s_suppkey",)),
+    Query("q16_parts_supplier_relationship", queries.parts_supplier_relationship, ("p_brand", "p_type", "p_size")),
+    Query("q17_small_quantity_order_revenue", queries.small_quantity_order_revenue, ()),
+    Query("q18_large_volume_customer", queries.large_volume_customer, ("o_orderkey",)),
+    Query("q19_discounted_revenue", queries.discounted_revenue, ()),
+    Query("q20_potential_part_promotion", queries.potential_part_promotion, ("s_name",)),
+    Query("q21_suppliers_kept_orders_waiting", queries.suppliers_kept_orders_waiting, ("s_name",)),
+    Query("q22_global_sales_opportunity", queries.global_sales_opportunity, ("cntrycode",)),
 )
 
 REPORTS = (
@@ -100,71 +97,89 @@ def report_run(t: Warehouse, out: str, show: bool = True) -> DataFrame:
     return done.orderBy("ordinal").select("report", "n_rows")
 
 
-def _positioned(df: DataFrame) -> DataFrame:
-    """Adds ``position`` 1, 2, ... in the order the result is planned in.
-    Used only for results without a key, which the queries bound to a
-    single row or a row limit."""
-    marked = df.withColumn("_id", F.monotonically_increasing_id())
-    return marked.withColumn("position", F.row_number().over(Window.orderBy("_id"))).drop("_id")
+def save_answers(t: Warehouse, out: str) -> None:
+    """Answer the 22 queries and keep the answers under ``out``, in order."""
+    for q in POWER_QUERIES:
+        # Ids grow along the order that a result was sorted in.
+        q.plan(t).withColumn("_place", F.monotonically_increasing_id()).write.parquet(f"{out}/{q.name}")
 
 
-def result_cells(df: DataFrame, q: Query, system: str) -> DataFrame:
-    classes = {f.name: compare.default_class(f.name, f.dataType) for f in df.schema.fields}
+def _answer(spark, folder: str, q: Query) -> tuple[DataFrame, list[str]]:
+    """A kept answer and the columns that its rows are told apart by."""
+    rows = spark.read.parquet(f"{folder}/{q.name}")
     if q.key:
-        c = compare.cells(df, list(q.key))
-    else:
-        c = compare.cells(_positioned(df), None, "position")
-    cls = F.element_at(F.create_map(*[F.lit(x) for kv in classes.items() for x in kv]), F.col("column_name"))
-    return c.select(
-        F.lit(system).alias("system"), F.lit(q.name).alias("query"), "*", cls.alias("class")
-    )
-
-
-def check_answers(t: Warehouse, out: str) -> DataFrame:
-    """Save every query's answer file, read it back and compare it with the
-    live result under the tolerance classes. Returns ``query, n_rows,
-    cells, mismatches``."""
+        return rows.drop("_place"), list(q.key)
+    # Answers without a key have a row limit or a single row.
+    return rows.withColumn("_place", F.row_number().over(Window.orderBy("_place"))), ["_place"]
+
+
+def _differences(saved: DataFrame, live: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows without a partner and cells that differ, as ``row_key, column_name,
+    saved, live, finding`` (unpaired, accepted or violation)."""
+    s, v = saved.select(F.struct("*").alias("s")), live.select(F.struct("*").alias("v"))
+    same_key = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"v.{k}")) for k in keys])
+    pairs = s.join(v, same_key, "full_outer")
+    found = []
+    for f in saved.schema.fields:
+        if f.name in keys:
+            continue
+        a, b = F.col(f"s.{f.name}"), F.col(f"v.{f.name}")
+        gap = F.abs(F.round(a, 2) - F.round(b, 2))
+        if isinstance(f.dataType, T.DoubleType):
+            near, close = gap == 0, gap <= F.abs(F.round(a, 2)) * 0.01
+        elif isinstance(f.dataType, T.DecimalType) and f.dataType.precision == 38:
+            near, close = gap == 0, gap <= 100
+        elif isinstance(f.dataType, T.StringType):
+            near = close = F.rtrim(a) == F.rtrim(b)
+        else:
+            near = close = a == b
+        finding = F.when(a.isNull() & b.isNull(), None).when(a.isNull() | b.isNull(), "violation").when(near, None)
+        finding = finding.when(close, "accepted").otherwise("violation")
+        found.append(F.struct(F.lit(f.name).alias("column_name"), a.cast("string").alias("saved"), b.cast("string").alias("live"), finding.alias("finding")))
+    unpaired = F.col("s").isNull() | F.col("v").isNull()
+    missing = F.struct(F.lit(None).cast("string").alias("column_name"), F.to_json("s").alias("saved"), F.to_json("v").alias("live"), F.lit("unpaired").alias("finding"))
+    key = F.to_json(F.struct(*(F.coalesce(F.col(f"s.{k}"), F.col(f"v.{k}")).alias(k) for k in keys)))
+    return pairs.select(key.alias("row_key"), F.inline(F.when(unpaired, F.array(missing)).otherwise(F.array(*found)))).filter("finding is not null")
+
+
+def check_answers(t: Warehouse, saved: str, out: str) -> DataFrame:
+    """Answer the 22 queries and compare with the answers that an earlier run
+    left in ``saved``, which stays as it is.
+
+    Rows pair by the query's key, else by position. Doubles may differ by 1%
+    and wide decimals by 100 once rounded to cents; all else must be equal.
+    Every difference goes to ``out/differences``. Returns ``query, saved_rows,
+    live_rows, unpaired_rows, accepted, violations``.
+    """
     spark = t["orders"].sparkSession
+    save_answers(t, f"{out}/live")
     rows = []
     for q in POWER_QUERIES:
-        live = q.plan(t)
-        path = answers.write_answer(live, None, f"{out}/answers/{q.name}")
-        saved = answers.read_answer(spark, path, live.schema).drop("position")
-        verdicts = compare.compare_cells(
-            result_cells(live, q, "live").drop("system", "query", "class"),
-            result_cells(saved, q, "saved").drop("system", "query", "class"),
-            {f.name: compare.default_class(f.name, f.dataType) for f in live.schema.fields},
-        )
-        verdicts.write.parquet(f"{out}/verdicts/{q.name}")
-        v = spark.read.parquet(f"{out}/verdicts/{q.name}")
-        cells, bad = v.agg(
-            F.count(F.lit(1)), F.count_if(~F.col("verdict").isin("equal", "accepted"))
-        ).first()
-        rows.append((q.name, spark.read.text(path).count() - 1, cells, bad))
-    return _counts_frame(
-        spark, rows, "query string, n_rows bigint, cells bigint, mismatches bigint"
-    ).orderBy("query")
-
-
-def compare_systems(t: Warehouse, out: str) -> DataFrame:
-    """Run the 22 queries as DataFrame plans, as their reference SQL on
-    Spark SQL, and through saved answer files, then count mismatching cells
-    for every query and pair of these systems."""
-    spark = t["orders"].sparkSession
-    for name, df in t.items():
-        df.createOrReplaceTempView(f"wh_{name}")
-    for q in POWER_QUERIES:
-        plan = q.plan(t)
-        sql = spark.sql(reference_sql(q.reference))
-        path = answers.write_answer(plan, None, f"{out}/answers/{q.name}")
-        saved = answers.read_answer(spark, path, plan.schema).drop("position")
-        cells = reduce(
-            DataFrame.unionByName,
-            [
-                result_cells(plan, q, "dataframe"),
-                result_cells(sql, q, "spark_sql"),
-                result_cells(saved, q, "answer_file"),
-            ],
-        )
-        cells.write.mode("append").parquet(f"{out}/cells")
-    return compare.compare_result_sets(spark.read.parquet(f"{out}/cells"))
+        (before, keys), (now, _) = _answer(spark, saved, q), _answer(spark, f"{out}/live", q)
+        path = f"{out}/differences/query={q.name}"
+        _differences(before, now, keys).write.parquet(path)
+        counts = spark.read.parquet(path).agg(*(F.count_if(F.col("finding") == x) for x in ("unpaired", "accepted", "violation"))).first()
+        rows.append((q.name, before.count(), now.count(), *counts))
+    columns = "query string, saved_rows bigint, live_rows bigint, unpaired_rows bigint, accepted bigint, violations bigint"
+    return _counts_frame(spark, rows, columns).orderBy("query")
+
+
+def result_file_cells(files: DataFrame, classes: DataFrame) -> DataFrame:
+    """Cells of result sets given as text lines (``system, query, line_no,
+    line``), for :func:`compare.compare_result_sets`.
+
+    The first line names the columns; empty lines don't count. Rows are told
+    apart by their place, columns by their number; ``classes`` (``query,
+    column_no, class``) says how a column is compared.
+    """
+    lines = files.distinct().filter((F.col("line_no") > 1) & (F.trim("line") != ""))
+    place = Window.partitionBy("system", "query").orderBy("line_no")
+    cells = lines.select(
+        "system", "query", F.row_number().over(place).cast("string").alias("row_key"), F.posexplode(F.split("line", r"\|"))
+    ).withColumn("column_no", F.col("pos") + 1)
+    kinds = classes.distinct().select("query", "column_no", "class")
+    return cells.join(kinds, ["query", "column_no"], "left").select(
+        "system", "query", "row_key", F.col("column_no").cast("string").alias("column_name"),
+        F.when(F.coalesce("class", F.lit("str")) == "str", F.rtrim("col")).otherwise(F.trim("col")).alias("text"),
+        F.trim("col").try_cast("decimal(38,10)").alias("number"), F.lit(True).alias("present"), "class",
+    )

@@ -80,17 +80,13 @@ def promotion_effect_decode(t: Warehouse, date="1995-09-01") -> DataFrame:
 
 
 TOP_SUPPLIER_CTE = """
-WITH revenue0 AS (
-    SELECT l_suppkey AS supplier_no,
-           sum(l_extendedprice * (1 - l_discount)) AS total_revenue
-    FROM {lineitem}
-    WHERE l_shipdate >= :start AND l_shipdate < :stop
-    GROUP BY l_suppkey
-)
-SELECT s_suppkey, s_name, s_address, s_phone,
-       CAST(total_revenue AS DECIMAL(38,4)) AS total_revenue
-FROM {supplier} JOIN revenue0 ON s_suppkey = supplier_no
-WHERE total_revenue = (SELECT max(total_revenue) FROM revenue0)
+WITH sold AS (
+    SELECT l_suppkey AS s_suppkey, CAST(sum(l_extendedprice * (1 - l_discount)) AS DECIMAL(38,4)) AS total_revenue
+    FROM {lineitem} WHERE l_shipdate >= :start AND l_shipdate < :stop GROUP BY ALL
+),
+best AS (SELECT max(total_revenue) AS total_revenue FROM sold)
+SELECT s_suppkey, s_name, s_address, s_phone, total_revenue
+FROM best JOIN sold USING (total_revenue) JOIN {supplier} USING (s_suppkey)
 ORDER BY s_suppkey
 """
 
