@@ -29,8 +29,8 @@ from wholesail.llm.components import components
 from wholesail.llm.tables import small_side, stored
 from wholesail.llm.words import mix, shingles, text_slices
 
-# Text bytes per hash range; each has about two million shingles.
-RANGE_BYTES = 12_000_000
+# Text bytes per hash range; each has about a million shingles.
+RANGE_BYTES = 6_000_000
 
 # A shingle is 48 bits of hash; with the text's 16-bit place in its slice it
 # fills one 64-bit number. The last place marks "several texts of a slice".

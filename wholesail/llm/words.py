@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed this many bytes at a time; a longer text goes alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 65_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
