@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from wholesail import schema
 from wholesail.catalog import fresh_folder, read_raw, read_warehouse
-from wholesail.operators import compare, refresh, snapshots, validate
+from wholesail.operators import compare, constraints, pricing_history, refresh, snapshots, statistics, validate
 from wholesail.plans import queries, reports, runs, variants
-from wholesail.sources import answers, layouts, refresh_files, text_formats, warehouse
+from wholesail.sources import answers, layouts, refresh_files, table_files, text_formats, warehouse
+from wholesail.streaming import arrivals
 from wholesail.streaming.refresh_stream import apply_refresh_stream as _stream
 
 
@@ -173,8 +174,23 @@ def power_run(spark, folder):
     return runs.power_run(read_warehouse(spark, folder), fresh_folder(spark, "power_run"))
 
 
+def power_run_timings(spark, folder):
+    """The seconds that each query of a power run took."""
+    root = fresh_folder(spark, "power_run")
+    runs.power_run(read_warehouse(spark, folder), root)
+    return spark.read.parquet(f"{root}/timings").select("query", F.col("seconds").alias("elapsed_seconds")).orderBy("query")
+
+
+def throughput_run(spark, folder):
+    return runs.throughput_run(read_warehouse(spark, folder), fresh_folder(spark, "throughput_run"))
+
+
 # Checks.
 
+def column_statistics(spark, folder):
+    return _stored(spark, statistics.column_statistics(read_warehouse(spark, folder)), "column_statistics")
+
+
 def check_primary_keys(spark, folder):
     return _stored(spark, validate.check_primary_keys(read_warehouse(spark, folder)), "primary_keys")
 
@@ -240,6 +256,14 @@ def load_warehouse(spark, folder):
     return report
 
 
+def enforce_constraints(spark, folder):
+    return constraints.enforce_constraints(read_warehouse(spark, folder), fresh_folder(spark, "constraints"))
+
+
+def load_table_files(spark, folder):
+    return table_files.load_table_files(read_raw(spark, folder, "table_files"), fresh_folder(spark, "table_files"))
+
+
 def load_refresh_files(spark, folder):
     parsed = _parsed(spark, folder, "refresh_load")
     root = fresh_folder(spark, "refresh_load")
@@ -342,6 +366,18 @@ def apply_refresh_stream(spark, folder):
     return _stream(spark, t, f"{folder.rstrip('/')}/refresh_files.parquet", fresh_folder(spark, "refresh_stream"))
 
 
+def stage_refresh_arrivals(spark, folder):
+    source = f"{folder.rstrip('/')}/refresh_arrivals.parquet"
+    return arrivals.stage_refresh_arrivals(spark, source, fresh_folder(spark, "arrivals"))
+
+
+def track_pricing_summary(spark, folder):
+    parsed = _parsed(spark, folder, "pricing_history")
+    parsed.rejected.write.parquet(fresh_folder(spark, "pricing_history_quarantine"))
+    lineitem = read_warehouse(spark, folder)["lineitem"]
+    return _stored(spark, pricing_history.track_pricing_summary(lineitem, parsed), "pricing_history")
+
+
 # Generation. The scale is the one the given tables are at (their order
 # count over the orders per unit of scale), so the work grows with them.
 

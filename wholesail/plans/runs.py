@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -80,6 +81,40 @@ def power_run(t: Warehouse, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/timings").select("query", "n_rows").orderBy("query")
 
 
+# Query numbers in the order in which each stream runs them.
+STREAM_ORDERS = (
+    (21, 3, 18, 5, 11, 7, 6, 20, 17, 12, 16, 15, 13, 10, 2, 8, 14, 19, 9, 22, 1, 4),
+    (6, 17, 14, 16, 19, 10, 9, 2, 15, 8, 5, 22, 12, 7, 13, 18, 1, 4, 20, 3, 11, 21),
+)
+
+
+def throughput_run(t: Warehouse, out: str, orders=STREAM_ORDERS) -> DataFrame:
+    """Run the streams at the same time, each its queries one after another.
+
+    Results go to ``out/results/<stream>/<query>``, the seconds of the whole run
+    to ``out/duration``. Returns ``stream, position, query, n_rows,
+    elapsed_seconds``."""
+    spark = t["orders"].sparkSession
+
+    def run(stream: int) -> list[tuple]:
+        rows = []
+        for position, number in enumerate(orders[stream - 1], 1):
+            q = POWER_QUERIES[number - 1]
+            path = f"{out}/results/{stream}/{q.name}"
+            start = time.perf_counter()
+            q.plan(t).write.parquet(path)
+            elapsed = time.perf_counter() - start
+            rows.append((stream, position, q.name, spark.read.parquet(path).count(), elapsed))
+        return rows
+
+    start = time.perf_counter()
+    with ThreadPoolExecutor(len(orders)) as pool:
+        done = [row for rows in pool.map(run, range(1, len(orders) + 1)) for row in rows]
+    _counts_frame(spark, [(time.perf_counter() - start,)], "elapsed_seconds double").write.parquet(f"{out}/duration")
+    columns = "stream int, position int, query string, n_rows bigint, elapsed_seconds double"
+    return _counts_frame(spark, done, columns).orderBy("stream", "position")
+
+
 def report_run(t: Warehouse, out: str, show: bool = True) -> DataFrame:
     """Run the post-load reports in order, write each result to
     ``out/<report>`` and print it. Returns ``report, n_rows``."""
