@@ -31,6 +31,17 @@ def _back(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*(F.col("text") if c == "text" else F.col(f"rest.{c}") for c in docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``rest``, ``text`` and ``row_no``, a number that no two rows share and
+    that follows ``doc_id``. It is ``doc_id`` itself unless some are null or
+    repeated; then rows are numbered by ``doc_id``, null last, and stored."""
+    unclear = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return _aside(docs, F.col("doc_id").cast("long").alias("row_no"))
+    rows = docs.orderBy(F.col("doc_id").asc_nulls_last())
+    return stored(_aside(rows, F.monotonically_increasing_id().alias("row_no")), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score under one half for toxicity."""
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter(~held_out(F.col("id")))
@@ -45,19 +56,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    groups = jaccard_components(docs.select("doc_id", "text"))
-    others = stored(groups.filter("component_id <> doc_id").select("doc_id"), "near-duplicates")
-    return docs.join(small_side(others), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, the document with the smallest id.
+    Of a repeated row with words, one stays; rows without words all stay."""
+    rows = _numbered(docs)
+    groups = jaccard_components(rows, "row_no")
+    others = stored(groups.filter("component_id <> row_no").select("row_no"), "near-duplicates")
+    return _back(rows.join(small_side(others), "row_no", "left_anti"), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them, shuffled."""
-    sizes = stored(docs.select("doc_id", "source", words_in("text").alias("size")), "mix-sizes")
-    mix, _ = mix_sources(sizes)
-    mix = stored(mix, "mix")
-    rows = mixed_documents(_aside(docs, F.col("doc_id"), words_in("text").alias("size")), mix)
-    mixed = _back(rows, docs)
+    """Documents as often as the mix of sources takes them, shuffled. Repeated
+    rows count as documents of their own; documents without words are left out."""
+    rows = _numbered(docs).withColumn("size", words_in("text"))
+    sizes = stored(rows.select("row_no", F.col("rest.source").alias("source"), "size"), "mix-sizes")
+    mix, _ = mix_sources(sizes, "row_no")
+    mixed = _back(mixed_documents(rows, stored(mix, "mix"), "row_no"), docs)
     return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
