@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wholesail.llm.bpe import decode_tokens, encode_texts
+from wholesail.llm.decontaminate import benchmark_hits
 from wholesail.llm.jaccard import jaccard_components
 from wholesail.llm.mixing import mix_sources
 from wholesail.llm.repetition import quality_rules
@@ -117,3 +118,14 @@ def token_digests(docs: DataFrame) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are in passages of benchmark items."""
+    hits = benchmark_hits(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    return hits.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
