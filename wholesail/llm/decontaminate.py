@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wholesail.llm.tables import stored
+from wholesail.llm.tables import in_small_batches, stored
 from wholesail.llm.words import NOT_LETTERS, mix, text_slices
 
 # Words of items in one automaton, about, which bounds what a worker holds. Each
@@ -47,7 +47,7 @@ def benchmark_hits(
     """
     measures = T.StructType.fromDDL(_MEASURES)
     own = [f for f in df.schema.fields if f.name not in measures.names]
-    found = df.select(*(F.col(f"`{f.name}`") for f in own))
+    found = in_small_batches(df).select(*(F.col(f"`{f.name}`") for f in own))
     none = [F.lit(0).cast("long"), F.lit(0).cast("long"), F.array().cast("array<string>"), F.array().cast(measures["spans"].dataType)]
     pieces = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("text"))
     pieces = stored(pieces.mapInArrow(_item_words(window), "item string, words binary"), "benchmark-words")

@@ -26,18 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wholesail.llm.components import components
-from wholesail.llm.tables import small_side, stored
+from wholesail.llm.tables import in_small_batches, small_side, stored
 from wholesail.llm.words import mix, shingles, text_slices
 
 # Text bytes per hash range; each has about a million shingles.
 RANGE_BYTES = 6_000_000
 
-# A shingle is 48 bits of hash; with the text's 16-bit place in its slice it
-# fills one 64-bit number. The last place marks "several texts of a slice".
-_PLACE = np.uint64(16)
-_SEVERAL = np.uint64(0xFFFF)
+# Shingles that are packed together, about, and texts at most, which fit 16 bits
+# with those of the next slice.
+PACK_SHINGLES, PACK_TEXTS = 250_000, 30_000
 
-_PACKED = "part long, salt long, keys binary, ids binary, sizes binary, marks binary"
+_PACKED = "part long, salt long, tokens binary, places binary, ids binary, sizes binary, marks binary"
 _SHARED = "id long, token long, n long, mark_a long, mark_b long"
 
 
@@ -83,96 +82,98 @@ def _shared_shingles(texts: DataFrame, shingle: int) -> DataFrame:
     ranges = total // RANGE_BYTES + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, places, tokens = [], [], []
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
+            own = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
             for at, words in text_slices(batch.column("text")):
-                own = ids[at : at + len(words.first) - 1]
                 place, hashes = shingles(words, shingle)
-                keys = np.unique((hashes >> _PLACE << _PLACE) | place.astype(np.uint64))
-                yield _packed_slice(keys, own, ranges)
-
-    packed = texts.mapInArrow(pack, _PACKED)
+                places.append(place + sum(map(len, ids)))
+                ids.append(own[at : at + len(words.first) - 1])
+                tokens.append(hashes)
+                if sum(map(len, tokens)) >= PACK_SHINGLES or sum(map(len, ids)) >= PACK_TEXTS:
+                    yield packed_shingles(*map(np.concatenate, (ids, places, tokens)), ranges)
+                    ids, places, tokens = [], [], []
+        if ids:
+            yield packed_shingles(*map(np.concatenate, (ids, places, tokens)), ranges)
+
+    packed = in_small_batches(texts).mapInArrow(pack, _PACKED)
     return packed.groupBy("part", "salt").applyInArrow(_keep_shared, _SHARED)
 
 
-def _packed_slice(keys: np.ndarray, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
-    token, place = keys >> _PLACE, (keys & _SEVERAL).astype(np.int64)
+def packed_shingles(ids: np.ndarray, place: np.ndarray, token: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """The different shingles of some texts, a row for each hash range that has
+    any. Shingle ``token[i]`` is in text ``ids[place[i]]``.
+
+    A row has the ids that occur in it and for each shingle the place of its id
+    among them, from 1. Place 0 says that several of the texts have the shingle:
+    it is known to be shared, so it is kept in part -1 with its texts."""
+    order = np.argsort(token)
+    token, place = token[order], place[order]
+    again = token[1:] == token[:-1]
+    tied = np.flatnonzero(np.append(again, False) | np.append(False, again))
+    place[tied] = place[tied][np.lexsort((place[tied], token[tied]))]
+    new = np.append(True, ~again | (place[1:] != place[:-1]))[: len(token)]
+    token, place = token[new], place[new]
+
     order = np.argsort(place, kind="stable")
-    bounds = np.searchsorted(place[order], np.arange(len(ids) + 1))
+    sizes = np.bincount(place, minlength=len(ids))
+    ends = np.cumsum(sizes)
     marks = []
     for seed in (1, 2):
-        sums = np.zeros(len(keys) + 1, np.uint64)
-        np.cumsum(mix(token + np.uint64(seed << 50))[order], out=sums[1:])
-        marks.append(sums[bounds[1:]] - sums[bounds[:-1]])
-    # Shingles that several texts of the slice have are known to be shared:
-    # they go on as they are, and their range only gets a mark for each.
-    again = np.zeros(len(keys) + 1, bool)
+        sums = np.append(np.uint64(0), np.cumsum(mix(token + np.uint64(seed << 50))[order], dtype=np.uint64))
+        marks.append(sums[ends] - sums[ends - sizes])
+
+    again = np.zeros(len(token) + 1, bool)
     again[1:-1] = token[1:] == token[:-1]
     several = again[1:] | again[:-1]
     first = several & ~again[:-1]
-    sent = np.where(first, keys | _SEVERAL, keys)[~several | first]
-    cuts = np.searchsorted(
-        sent >> _PLACE, np.array([(k << 48) // ranges for k in range(1, ranges)], np.uint64)
-    )
-    parts = np.split(sent, cuts)
-    full = [k for k, x in enumerate(parts) if len(x)]
-    raw = ids.tobytes()
     salt = int(mix(ids[:1].astype(np.uint64))[0] >> np.uint64(2)) if len(ids) else 0
-    none = [None] * len(full)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([-1, *full], pa.int64()),
-            pa.array([salt, *[0] * len(full)], pa.int64()),
-            pa.array([keys[several].tobytes(), *[parts[k].tobytes() for k in full]], pa.binary()),
-            pa.array([raw] * (len(full) + 1), pa.binary()),
-            pa.array([np.diff(bounds).tobytes(), *none], pa.binary()),
-            pa.array([np.concatenate(marks).tobytes(), *none], pa.binary()),
-        ],
-        names=["part", "salt", "keys", "ids", "sizes", "marks"],
-    )
+    rows = [(-1, salt, *_owned(token[several], place[several] + 1, ids), sizes.tobytes(), np.concatenate(marks).tobytes())]
+    sent = ~several | first
+    token, place = token[sent], np.where(first, 0, place + 1)[sent]
+    cuts = np.searchsorted(token, np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64))
+    bounds = np.concatenate([[0], cuts, [len(token)]])
+    for part in np.flatnonzero(np.diff(bounds)).tolist():
+        own = slice(bounds[part], bounds[part + 1])
+        has = np.unique(place[own])
+        has = has[has > 0]
+        rows.append((part, 0, *_owned(token[own], np.searchsorted(has, place[own], "right"), ids[has - 1]), None, None))
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
+    names = ["part", "salt", "tokens", "places", "ids", "sizes", "marks"]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=names)
+
+
+def _owned(token: np.ndarray, place: np.ndarray, ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    return token.tobytes(), place.astype(np.uint16).tobytes(), ids.tobytes()
 
 
 def _keep_shared(table: pa.Table) -> pa.Table:
     """Of one hash range, the shingles with two texts or more. Part -1 holds
     sizes and marks of texts, and shingles already known to be shared."""
-    out = {name: [] for name in ("id", "token", "n", "mark_a", "mark_b")}
-    tokens, owners = [], []
-    known = table["part"][0].as_py() < 0
-    for keys, ids, sizes, marks in zip(*(table[c].to_pylist() for c in ("keys", "ids", "sizes", "marks"))):
-        keys, ids = np.frombuffer(keys, np.uint64), np.frombuffer(ids, np.int64)
-        place = keys & _SEVERAL
-        tokens.append(keys >> _PLACE)
-        owners.append(np.where(place == _SEVERAL, np.int64(-1), ids[np.minimum(place, len(ids) - 1).astype(np.int64)]) if len(keys) else np.zeros(0, np.int64))
-        if known:
-            a, b = np.frombuffer(marks, np.int64).reshape(2, -1)
-            for name, x in (("id", ids), ("n", np.frombuffer(sizes, np.int64)), ("mark_a", a), ("mark_b", b)):
-                out[name].append(x)
-    token, owner = np.concatenate(tokens), np.concatenate(owners)
-    place_known = np.concatenate([_marked(k) for k in table["keys"].to_pylist()])
-    if not known:
-        order = np.argsort(token, kind="stable")
-        token, owner, place_known = token[order], owner[order], place_known[order]
+
+    def column(name: str, kind: type) -> list[np.ndarray]:
+        return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
+
+    ids, places = column("ids", np.int64), column("places", np.uint16)
+    token = np.concatenate(column("tokens", np.int64))
+    # Where the place is 0, any id will do.
+    owner = np.concatenate([np.append(i, 0)[p.astype(np.int64) - 1] for i, p in zip(ids, places)])
+    if table["part"][0].as_py() < 0:
+        marks = [m.reshape(2, -1) for m in column("marks", np.int64)]
+        texts = [np.concatenate(x) for x in (ids, column("sizes", np.int64), [m[0] for m in marks], [m[1] for m in marks])]
+    else:
+        texts = [np.zeros(0, np.int64)] * 4
+        known = np.concatenate(places) == 0
+        order = np.argsort(token)
+        token, owner, known = token[order], owner[order], known[order]
         same = np.zeros(len(token) + 1, bool)
         same[1:-1] = token[1:] == token[:-1]
-        keep = (same[1:] | same[:-1]) & ~place_known
+        keep = (same[1:] | same[:-1]) & ~known
         token, owner = token[keep], owner[keep]
-    n_texts = sum(map(len, out["id"]))
-    column = lambda name: np.concatenate(out[name]) if out[name] else np.zeros(0, np.int64)
-    nulls = pa.nulls(len(token), pa.int64())
-    chunks = lambda *x: pa.chunked_array([pa.array(y) if isinstance(y, np.ndarray) else y for y in x], pa.int64())
-    return pa.table(
-        {
-            "id": chunks(column("id"), owner),
-            "token": chunks(pa.nulls(n_texts, pa.int64()), token.astype(np.int64)),
-            "n": chunks(column("n"), nulls),
-            "mark_a": chunks(column("mark_a"), nulls),
-            "mark_b": chunks(column("mark_b"), nulls),
-        }
-    )
-
-
-def _marked(keys: bytes) -> np.ndarray:
-    return (np.frombuffer(keys, np.uint64) & _SEVERAL) == _SEVERAL
+    none = pa.nulls(len(token), pa.int64())
+    both = [(texts[0], owner), (pa.nulls(len(texts[0]), pa.int64()), token), *((x, none) for x in texts[1:])]
+    chunks = [pa.chunked_array([pa.array(y, pa.int64()) if isinstance(y, np.ndarray) else y for y in x], pa.int64()) for x in both]
+    return pa.table(chunks, names=["id", "token", "n", "mark_a", "mark_b"])
 
 
 def _needed(n, m, percent: int):

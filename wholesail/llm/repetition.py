@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wholesail.llm.tables import in_small_batches
 from wholesail.llm.words import Words, mix, text_slices
 
 SYMBOLS = np.zeros(256, bool)
@@ -63,7 +64,7 @@ def quality_rules(
     n = F.col("n_words")
     base = (n < min_words) | (F.col("n_repeat_words") * 100 > n * max_repeat_percent)
     return (
-        df.select(keep)
+        in_small_batches(df.select(keep))
         .mapInArrow(measure, schema)
         .withColumn("base_failed", base)
         .withColumn(

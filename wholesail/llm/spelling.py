@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wholesail.llm.tables import stored
+from wholesail.llm.tables import in_small_batches, stored
 
 # Letters are grouped by code point modulo 21, which keeps the frequent letters
 # of Latin scripts apart. The groups are the trie's levels, here each by one of
@@ -97,7 +97,7 @@ def word_counts(df: DataFrame, text_column: str = "text", min_length: int = 7) -
                     found = Counter()
         yield _counts(found)
 
-    return df.select(text_column).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return in_small_batches(df.select(text_column)).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _counts(found: Counter[str]) -> pa.RecordBatch:

@@ -31,6 +31,13 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if few else df
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose rows Python workers get a few megabytes at a time, however
+    long its texts are. Holds for the session's later jobs too."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return df
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wholesail.llm.tables import stored
+from wholesail.llm.tables import in_small_batches, stored
 from wholesail.llm.words import NOT_LETTERS, Words, mix, text_slices
 
 STEMS = (4, 5, 6, 7, 8)
@@ -196,7 +196,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, max_labelled: int = 20_000
         .orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     )
     chosen = stored(chosen, "toxicity-sample")  # bounded by max_labelled, so it may be broadcast
-    none = np.zeros(0, np.uint64)
+    texts, none = in_small_batches(texts), np.zeros(0, np.uint64)
     n, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = min((n_toxic + 0.5) / (n + 1), 0.45)
     empty = ToxicityModel(none, np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))), none)
@@ -271,4 +271,4 @@ def toxicity_scores(df: DataFrame, model: ToxicityModel, text_column: str = "tex
                 rows = batch.slice(at, n).select(keep)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(1 / (1 + np.exp(-total)))], names=[*keep, score_column])
 
-    return df.select(keep).mapInArrow(score, T.StructType([*own, T.StructField(score_column, T.DoubleType())]))
+    return in_small_batches(df.select(keep)).mapInArrow(score, T.StructType([*own, T.StructField(score_column, T.DoubleType())]))

@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are hashed this many bytes at a time; a longer text goes alone.
-SLICE_BYTES = 1 << 20
-SLICE_TEXTS = 65_000
+SLICE_BYTES = 1 << 18
+SLICE_TEXTS = 30_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -71,7 +71,7 @@ class Words:
     fold: bool = True
 
     def __post_init__(self) -> None:
-        self._power, self._inverse = _powers(max(21, int(len(self.data) + 1).bit_length()))
+        self._power, self._inverse = _powers(max(19, int(len(self.data) + 1).bit_length()))
         self._sum = np.zeros(len(self.data) + 1, np.uint64)
         values = _FOLDED_VALUES if self.fold else _BYTE_VALUES
         np.cumsum(values[self.data] * self._power[: len(self.data)], out=self._sum[1:])
