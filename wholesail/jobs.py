@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from wholesail import schema
 from wholesail.catalog import fresh_folder, read_raw, read_warehouse
-from wholesail.operators import compare, constraints, pricing_history, refresh, snapshots, statistics, validate
+from wholesail.functions.text import key_text
+from wholesail.operators import compare, constraints, pricing_history, recheck, refresh, snapshots, statistics, validate, versions
 from wholesail.plans import queries, reports, runs, variants
 from wholesail.sources import answers, layouts, refresh_files, table_files, text_formats, warehouse
 from wholesail.streaming import arrivals
@@ -331,6 +332,19 @@ def write_clustered_lineitem(spark, folder):
     return stored.select(*schema.column_names("lineitem"))
 
 
+LINE_FILTERS = ["l_partkey", "l_suppkey", "l_shipdate"]
+
+
+def cluster_lineitem_for_filters(spark, folder):
+    """Lineitem stored for filters on part, supplier or ship date, and the share
+    of its files that such a filter reads."""
+    lines = read_warehouse(spark, folder)["lineitem"]
+    # With 64 files, each of the three columns is parted in about four.
+    files = max(64, layouts.bucket_count(lines.count()))
+    stored = layouts.write_along_curve(lines, fresh_folder(spark, "lineitem_curve"), LINE_FILTERS, files)
+    return layouts.skipping_report(stored, LINE_FILTERS)
+
+
 # Refresh batches.
 
 def apply_refresh_inserts(spark, folder):
@@ -366,6 +380,38 @@ def apply_refresh_stream(spark, folder):
     return _stream(spark, t, f"{folder.rstrip('/')}/refresh_files.parquet", fresh_folder(spark, "refresh_stream"))
 
 
+def _refreshed(spark, t, folder, root):
+    """The version log of the tables after all refresh batches."""
+    _stream(spark, t, f"{folder.rstrip('/')}/refresh_files.parquet", root)
+    return snapshots.history(spark, root)
+
+
+def compare_refresh_versions(spark, folder):
+    """Orders and lines that differ between the tables as given and as the
+    refresh batches leave them."""
+    t = read_warehouse(spark, folder)
+    root = fresh_folder(spark, "refresh_versions")
+    after = snapshots.open_tables(spark, t, _refreshed(spark, t, folder, root))
+    found = []
+    for table, key in snapshots.KEYS.items():
+        trees = [versions.checksum_tree(v[table], key, f"{root}/checksums/{table}-{k}") for k, v in enumerate((t, after))]
+        versions.differing_ranges(*trees).write.parquet(f"{root}/ranges/{table}")
+        keys = list(schema.PRIMARY_KEYS[table])
+        changes = versions.compare_versions(t[table], after[table], keys, spark.read.parquet(f"{root}/ranges/{table}"))
+        name = F.lit(schema.upper_name(table)).alias("table_name")
+        found.append(changes.select(name, key_text(*keys).alias("key_value"), "change", "rows_before", "rows_after"))
+    return _stored(spark, found[0].union(found[1]), "version_changes")
+
+
+def check_keys_after_refresh(spark, folder):
+    t = read_warehouse(spark, folder)
+    root = fresh_folder(spark, "refreshed_keys")
+    records = _refreshed(spark, t, folder, root)
+    before = _stored(spark, validate.check_foreign_keys(t), "foreign_keys")
+    after = t | snapshots.open_tables(spark, t, records)
+    return _stored(spark, recheck.recheck_foreign_keys(before, after, snapshots.changed_rows(spark, t, records)), "refreshed_keys")
+
+
 def stage_refresh_arrivals(spark, folder):
     source = f"{folder.rstrip('/')}/refresh_arrivals.parquet"
     return arrivals.stage_refresh_arrivals(spark, source, fresh_folder(spark, "arrivals"))

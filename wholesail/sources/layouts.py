@@ -1,10 +1,12 @@
-"""Physical layouts: per-column datasets and a clustered lineitem copy."""
+"""Physical layouts: per-column datasets, a copy of lineitem clustered by order,
+and copies that filters on any of several columns can skip most of."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wholesail import schema
 from wholesail.sources.text_formats import field_text
@@ -61,3 +63,60 @@ def write_clustered(df: DataFrame, path: str, buckets: int, key: str = "l_orderk
     )
     return spark.table(name)
 
+
+
+RANK_BITS = 8
+
+
+def key_ranks(df: DataFrame, keys: list[str]) -> dict[str, Column]:
+    """For each column, which of 256 parts with about equally many rows a value
+    lies in. Values that fill several parts get the last, nulls the first."""
+    number = {k: F.unix_date(k) if df.schema[k].dataType.typeName() == "date" else F.col(k) for k in keys}
+    parts = 1 << RANK_BITS
+    bounds = df.agg(*(F.percentile_approx(c, [i / parts for i in range(1, parts)], 10_000).alias(k) for k, c in number.items())).first()
+    steps = F.array(*(F.lit(1 << b) for b in reversed(range(RANK_BITS))))
+
+    def rank(k: str) -> Column:
+        if bounds[k] is None:
+            return F.lit(0)
+        sorted_bounds = F.array(*(F.lit(b) for b in bounds[k]))
+        # Binary search: a step is taken if the bound it leads to isn't above the value.
+        further = lambda at, step: F.when(F.element_at(sorted_bounds, at + step) <= number[k], at + step).otherwise(at)
+        return F.aggregate(steps, F.lit(0), further)
+
+    return {k: rank(k) for k in keys}
+
+
+def curve_position(ranks: list[Column]) -> Column:
+    """The place on a space-filling curve (Z-order): the bits of all ranks in
+    turn, so that near places are near in every column."""
+    n = len(ranks)
+    bits = (F.shiftleft(F.shiftright(r, b).bitwiseAND(1).cast("long"), b * n + k) for k, r in enumerate(ranks) for b in range(RANK_BITS))
+    position = next(bits)
+    for bit in bits:
+        position = position + bit
+    return position
+
+
+def write_along_curve(df: DataFrame, path: str, keys: list[str], files: int) -> DataFrame:
+    """Store ``df`` in about ``files`` files along a curve through ``keys``, so
+    that each file has a narrow range of every one of them. A filter on any
+    single column then skips most files by their minimum and maximum values. Ranks
+    even out hot values, whose rows are parted by the other columns. Returns
+    the stored copy."""
+    place = curve_position(list(key_ranks(df, keys).values()))
+    (
+        df.withColumn("_place", place).repartitionByRange(files, "_place", *keys)
+        .sortWithinPartitions("_place", *keys).drop("_place").write.parquet(path)
+    )
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def skipping_report(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """``column_name, files, share_read``: the share of a table's files that a
+    filter on one value of the column has to read, on average over all ranks."""
+    ranks = key_ranks(stored, keys)
+    ranges = stored.select(F.col("_metadata.file_path").alias("file"), *(r.alias(k) for k, r in ranks.items()))
+    widths = ranges.groupBy("file").agg(*((F.max(k) - F.min(k) + 1).alias(k) for k in keys))
+    shares = widths.agg(F.count("*").alias("files"), *((F.avg(k) / (1 << RANK_BITS)).alias(k) for k in keys))
+    return shares.unpivot("files", keys, "column_name", "share_read").select("column_name", "files", "share_read")
