@@ -55,14 +55,15 @@ def encode_texts(df: DataFrame, ranks: bytes, text_column: str = "text", tokens_
     is_long = F.coalesce(F.char_length(text_column) > chunk, F.lit(False))
     short = _encoded(df.filter(~is_long), ranks, text_column, tokens_column)
     # Long texts get a number of their own, as rows may repeat.
-    long = stored(df.filter(is_long).withColumn("text_no", F.monotonically_increasing_id()), "long-texts")
-    pieces = _pieces(long.select("text_no", F.col(text_column).alias("text")), chunk, overlap)
+    numbered = df.filter(is_long).select(F.struct(*df.columns).alias("row"), F.monotonically_increasing_id().alias("text_no"))
+    long = stored(numbered, "long-texts")
+    pieces = _pieces(long.select("text_no", F.col(f"row.{text_column}").alias("text")), chunk, overlap)
     part = F.struct("start", tokens_column)
     joined = (
         _encoded(pieces, ranks, "text", tokens_column).groupBy("text_no").agg(F.sort_array(F.collect_list(part)).alias("parts"))
         .select("text_no", F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p[tokens_column])), "")).alias(tokens_column))
     )
-    return short.unionByName(long.join(joined, "text_no").drop("text_no"))
+    return short.unionByName(long.join(joined, "text_no").select("row.*", tokens_column))
 
 
 def _encoded(df: DataFrame, ranks: bytes, text_column: str, tokens_column: str) -> DataFrame:

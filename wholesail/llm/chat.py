@@ -31,22 +31,23 @@ def unescaped(text: Column) -> Column:
 def tree_paths(messages: DataFrame) -> DataFrame:
     """``tree, leaf, id, up``: the messages from each leaf to its root; ``up`` is
     the distance from the leaf. A message whose parent is missing is a root;
-    messages on a ring of parents have no leaf and belong to no path."""
+    messages on a ring of parents have no leaf and belong to no path, and neither
+    do answers to them."""
     nodes = stored(messages.select("tree", "id", "parent"), "reply-nodes")
     ids = nodes.select("tree", F.col("id").alias("parent"))
     above = stored(nodes.join(ids, ["tree", "parent"], "left_semi").select("tree", "id", "parent"), "reply-parents")
     has_reply = above.select("tree", F.col("parent").alias("id"))
     paths = nodes.join(has_reply, ["tree", "id"], "left_anti").select("tree", F.col("id").alias("leaf"), "id", F.lit(0).alias("up"))
-    step = 1
-    while not above.isEmpty():
+    most, step = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0, 1
+    while step <= most and not above.isEmpty():
         further = paths.join(above, ["tree", "id"]).select("tree", "leaf", F.col("parent").alias("id"), (F.col("up") + step).alias("up"))
         paths = stored(paths.union(further), "reply-paths")
         next_above = above.select("tree", F.col("id").alias("parent"), F.col("parent").alias("top"))
         above = stored(above.join(next_above, ["tree", "parent"]).select("tree", "id", F.col("top").alias("parent")), "reply-parents")
         step *= 2
-        if step > 1 << 40:
-            raise ValueError("messages answer each other in a ring")
-    return paths
+    # Whoever still has someone above, after as many steps as a tree has
+    # messages, goes round in a ring.
+    return paths.join(above.select("tree", F.col("id").alias("leaf")), ["tree", "leaf"], "left_anti")
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = None, learn_from: str = "assistant") -> DataFrame:

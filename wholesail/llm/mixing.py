@@ -146,8 +146,9 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id", text_column: str = "text", size_column: str = "size") -> DataFrame:
     """The rows of ``docs`` as often as ``mix`` takes them, shuffled within
     shards. A document that is taken in part keeps only its first words."""
-    mix = mix.withColumnRenamed("id", "mix_id")
-    rows = docs.join(mix, docs[id_column] == mix.mix_id)
-    cut = F.when(F.col("taken") < F.col(size_column), first_words(F.col(text_column), F.col("taken"))).otherwise(F.col(text_column))
-    rows = rows.withColumn(text_column, cut)
-    return rows.repartition("shard", F.pmod("place", F.lit(64))).sortWithinPartitions("shard", "place").select(docs.columns)
+    # The documents' columns are kept apart, as they may be named like the mix's.
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(mix, F.col(f"row.{id_column}") == F.col("id"))
+    rows = rows.repartition("shard", F.pmod("place", F.lit(64))).sortWithinPartitions("shard", "place")
+    text = F.col(f"row.{text_column}")
+    cut = F.when(F.col("taken") < F.col(f"row.{size_column}"), first_words(text, F.col("taken"))).otherwise(text)
+    return rows.select(*(cut.alias(c) if c == text_column else F.col(f"row.{c}") for c in docs.columns))

@@ -25,12 +25,14 @@ def shard_by_bytes(df: DataFrame, group: str, id_column: str, size: str, shards:
     Boundaries miss their target by at most ``tolerance`` of a shard, or by
     half a row where a single row is larger. Rows with equal ``group`` (null
     is a group too) stay together where that allows it. Rows that agree in
-    group and id can't be parted. ``df`` should be a stored table, as each
+    group and id can't be parted. Columns named ``shard`` or ``slot`` are
+    replaced. ``df`` should be a stored table, as each
     round reads it.
     """
     keys = [F.shiftrightunsigned(F.xxhash64(F.lit(7), c), 64 - PART) for c in (group, id_column)]
-    keyed = df.withColumn("key_a", keys[0]).withColumn("key_b", keys[1])
-    bounds = _boundaries(keyed.select("key_a", "key_b", size), size, shards, tolerance)
+    # The rows' own columns are kept apart, so that no name can clash.
+    keyed = df.select(F.struct(*df.columns).alias("row"), keys[0].alias("key_a"), keys[1].alias("key_b"), F.col(size).alias("size"))
+    bounds = _boundaries(keyed.select("key_a", "key_b", "size"), "size", shards, tolerance)
     key = F.struct("key_a", "key_b")
     literal = F.array(*(F.struct(F.lit(a).cast("long").alias("key_a"), F.lit(b).cast("long").alias("key_b")) for a, b in bounds))
     shard = F.size(F.filter(literal, lambda bound: bound <= key)) if bounds else F.lit(0)
@@ -44,7 +46,7 @@ def shard_by_bytes(df: DataFrame, group: str, id_column: str, size: str, shards:
         dealt.withColumn("slot", F.row_number().over(order) - 1)
         .join(small_side(stored(runs, "shard-runs")), ["shard", "run"])
         .withColumn("slot", F.col("slot") + F.col("before"))
-        .select(*df.columns, "shard", F.col("slot").cast("long").alias("slot"))
+        .select(*(F.col(f"row.{c}") for c in df.columns if c not in ("shard", "slot")), "shard", F.col("slot").cast("long").alias("slot"))
     )
 
 
