@@ -192,6 +192,10 @@ def column_statistics(spark, folder):
     return _stored(spark, statistics.column_statistics(read_warehouse(spark, folder)), "column_statistics")
 
 
+def find_hot_keys(spark, folder):
+    return _stored(spark, statistics.find_hot_keys(read_warehouse(spark, folder)), "hot_keys", "column_name", "position")
+
+
 def check_primary_keys(spark, folder):
     return _stored(spark, validate.check_primary_keys(read_warehouse(spark, folder)), "primary_keys")
 

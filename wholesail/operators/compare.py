@@ -19,7 +19,7 @@ rat    as ``avg``; with ``loose_ratio`` any difference up to 1 passes
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,30 +135,31 @@ def compare_result_sets(result_cells: DataFrame, loose_ratio: bool = False) -> D
     """Mismatch counts for every query and every pair of systems.
 
     ``result_cells`` holds ``system, query, row_key, column_name, text,
-    number, present, class``. For each pair of systems (a handful, listed from the
-    data) the cells of the two are joined on query, row and column.
-    Returns ``query, left_system, right_system, cells, mismatches``.
+    number, present, class``, a row per cell. The cells of all systems (a handful,
+    listed from the data) are brought together once, by query, row and column, and
+    compared there. Returns ``query, left_system, right_system, cells,
+    mismatches``.
     """
     systems = sorted(r.system for r in result_cells.select("system").distinct().collect())
-    parts = []
-    for i, a in enumerate(systems):
-        for b in systems[i + 1:]:
-            la = result_cells.filter(F.col("system") == a).drop("system")
-            lb = result_cells.filter(F.col("system") == b).drop("system", "class")
-            j = la.alias("a").join(lb.alias("b"), ["query", "row_key", "column_name"], "full_outer")
-            present = F.col("a.present").isNotNull()
-            other = F.col("b.present").isNotNull()
-            same = F.col("a.text").eqNullSafe(F.col("b.text")) | _accepted(
-                F.coalesce(F.col("a.class"), F.lit("str")),
-                F.col("a.text"), F.col("b.text"), F.col("a.number"), F.col("b.number"), loose_ratio,
-            )
-            mismatch = ~present | ~other | ~F.coalesce(same, F.lit(False))
-            parts.append(
-                j.groupBy("query").agg(
-                    F.count(F.lit(1)).alias("cells"), F.count_if(mismatch).alias("mismatches")
-                ).select(
-                    "query", F.lit(a).alias("left_system"), F.lit(b).alias("right_system"),
-                    F.col("cells").cast("bigint"), F.col("mismatches").cast("bigint"),
-                )
-            )
-    return reduce(DataFrame.unionByName, parts).orderBy("query", "left_system", "right_system")
+    value = F.struct("text", "number", "class")
+    cells = result_cells.groupBy("query", "row_key", "column_name").agg(
+        *(F.max(F.when(F.col("system") == s, value)).alias(f"cell_{k}") for k, s in enumerate(systems))
+    )
+    pairs, sums = [], []
+    for i, j in combinations(range(len(systems)), 2):
+        a, b = F.col(f"cell_{i}"), F.col(f"cell_{j}")
+        same = a["text"].eqNullSafe(b["text"]) | _accepted(
+            F.coalesce(a["class"], F.lit("str")), a["text"], b["text"], a["number"], b["number"], loose_ratio
+        )
+        there = a.isNotNull() | b.isNotNull()
+        mismatch = there & (a.isNull() | b.isNull() | ~F.coalesce(same, F.lit(False)))
+        sums += [F.count_if(there).alias(f"cells_{i}_{j}"), F.count_if(mismatch).alias(f"mismatches_{i}_{j}")]
+        pairs.append(F.struct(
+            F.lit(systems[i]).alias("left_system"), F.lit(systems[j]).alias("right_system"),
+            F.col(f"cells_{i}_{j}").alias("cells"), F.col(f"mismatches_{i}_{j}").alias("mismatches"),
+        ))
+    if not pairs:
+        return cells.select("query", *(F.lit(None).cast(t).alias(n) for n, t in (
+            ("left_system", "string"), ("right_system", "string"), ("cells", "bigint"), ("mismatches", "bigint")))).limit(0)
+    found = cells.groupBy("query").agg(*sums).select("query", F.inline(F.array(*pairs)))
+    return found.filter("cells > 0").orderBy("query", "left_system", "right_system")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wholesail import schema
@@ -46,3 +46,35 @@ def column_statistics(t: Warehouse) -> DataFrame:
     min_value, max_value`` of the eight tables. Distinct values are estimated,
     extremes are exact and written as text."""
     return reduce(DataFrame.unionByName, [table_statistics(t[table], table) for table in schema.TABLES])
+
+
+# The columns that the warehouse is indexed by.
+INDEXED = {
+    "supplier": ["s_nationkey"],
+    "customer": ["c_nationkey"],
+    "orders": ["o_custkey", "o_orderdate"],
+    "lineitem": ["l_orderkey", "l_partkey", "l_suppkey", "l_shipdate"],
+    "partsupp": ["ps_partkey", "ps_suppkey"],
+}
+
+
+def find_hot_keys(t: Warehouse, top: int = 10) -> DataFrame:
+    """``table_name, column_name, position, key_value, n_rows, share``: the
+    ``top`` most frequent values of every indexed column, counted exactly, and the
+    share of the table's rows that have each. Equally frequent values come in
+    ascending order; nulls are no value."""
+    found = []
+    for table, columns in INDEXED.items():
+        rows = t[table].count()
+        for column in columns:
+            # Sums combine before they are shuffled, and only the first few are sorted.
+            first = (
+                t[table].filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
+                .orderBy(F.desc("n_rows"), "value").limit(top)
+            )
+            position = F.row_number().over(Window.partitionBy(F.lit(column)).orderBy(F.desc("n_rows"), "value"))
+            found.append(first.select(
+                F.lit(schema.upper_name(table)).alias("table_name"), F.lit(column).alias("column_name"), position.alias("position"),
+                F.col("value").cast("string").alias("key_value"), "n_rows", (F.col("n_rows") / F.lit(max(rows, 1))).alias("share"),
+            ))
+    return reduce(DataFrame.unionByName, found)
