@@ -2,11 +2,13 @@
 arrivals and the pricing summary's history. All rows are made up for the tests."""
 
 import datetime as dt
+import json
 import os
 import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
 from tests.conftest import data_root
@@ -17,7 +19,7 @@ from wholesail.operators.pricing_history import track_pricing_summary
 from wholesail.operators.statistics import column_statistics
 from wholesail.sources.refresh_files import parse_refresh
 from wholesail.sources.table_files import load_table_files
-from wholesail.sources.warehouse import loaded_tables
+from wholesail.sources.warehouse import load_log, load_warehouse, loaded_tables, table_log
 from wholesail.streaming.arrivals import ARRIVALS_SCHEMA, released, stage_refresh_arrivals
 
 LINES = "file_name string, line_no int, line string"
@@ -160,3 +162,25 @@ def test_pricing_history_follows_each_batch(spark):
         (0, 12, 3), (1, 32, 4), (2, 10, 1), (3, 60, 2), (4, 60, 2),
     ]
     assert found[0].sum_charge == 300 and found[1].sum_charge == Decimal("493.8")
+
+
+def test_a_stopped_load_goes_on(spark, sf001):
+    t = read_warehouse(spark, sf001)
+    dest = fresh_folder(spark, "stopped_load")
+    broken = t["part"].withColumn("p_name", F.raise_error(F.lit("made up: the disk is full")).cast("string"))
+    with pytest.raises(Exception, match="the disk is full"):
+        load_warehouse(t | {"part": broken}, dest, "nightly")
+    with pytest.raises(FileNotFoundError):
+        loaded_tables(spark, dest)
+    finished = {r["table"]: r["path"] for r in map(json.loads, (r.value for r in spark.read.text(table_log(dest)).collect()))}
+    assert list(schema.TABLES[:3]) == sorted(finished, key=schema.TABLES.index)
+
+    # Empty tables in place of the finished three show that these aren't read again.
+    rest = t | {n: t[n].limit(0) for n in finished}
+    report, paths = load_warehouse(rest, dest, "nightly")
+    assert finished.items() <= paths.items()
+    assert {r.table_name: r.rows_read for r in report.collect()} == {n.upper(): t[n].count() for n in schema.TABLES}
+    again, same = load_warehouse(rest, dest, "nightly")
+    assert same == paths and again.collect() == report.collect()
+    assert spark.read.text(load_log(dest)).count() == 1
+    assert loaded_tables(spark, dest)["region"].count() == t["region"].count()

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from wholesail import schema
+from wholesail.operators.joins import filter_by_few
 from wholesail.plans import queries, variants
 
 DAY = dt.date(1995, 6, 10)
@@ -266,3 +267,103 @@ def test_sales_opportunity(spark):
         "orders": rows(spark, "orders", {"o_orderkey": 1, "o_custkey": 2}, {"o_orderkey": 2}),
     }
     assert [tuple(r) for r in queries.global_sales_opportunity(t).collect()] == [("31", 1, 5)]
+
+
+def test_local_supplier_volume(spark, nations):
+    order = lambda k, customer, day: {"o_orderkey": k, "o_custkey": customer, "o_orderdate": day}
+    t = nations | {
+        "supplier": rows(spark, "supplier", *({"s_suppkey": k, "s_nationkey": k} for k in (1, 2, 3)), {"s_suppkey": 4, "s_nationkey": None}),
+        "customer": rows(spark, "customer", *({"c_custkey": k, "c_nationkey": k} for k in (1, 2, 3))),
+        "orders": rows(
+            spark, "orders", order(1, 1, dt.date(1994, 1, 1)), order(2, 2, dt.date(1994, 12, 31)), order(3, 1, dt.date(1995, 1, 1)),
+            order(4, 3, dt.date(1994, 5, 5)), order(5, 1, None),
+        ),
+        "lineitem": rows(
+            spark, "lineitem", line(1, 1, 0, price=10, l_discount=money("0.1")), line(1, 1, 0, price=10, l_discount=money("0.1")),
+            line(1, 2, 0), line(1, 4, 0),  # the supplier is of another nation, or of none
+            line(2, 2, 0, price=30), line(3, 1, 0), line(5, 1, 0),  # the second and third outside the year
+            line(4, 3, 0),  # another region
+        ),
+    }
+    expected = [("OSTERMARK", 30), ("GALMERE", 18)]
+    assert [tuple(r) for r in queries.local_supplier_volume(t, region="EUROPE").collect()] == expected
+
+
+def test_lines_are_filtered_by_few_keys_only(spark):
+    lines = rows(spark, "lineitem", line(1, 1, 0), line(1, 2, 0), line(1, 2, 0), line(1, None, 0))
+    keys = spark.createDataFrame([(2,), (2,), (3,)], "k long")
+    assert filter_by_few(lines, "l_suppkey", keys).count() == 2
+    assert filter_by_few(lines, "l_suppkey", keys, most=2).count() == 4
+
+
+@pytest.mark.parametrize("query", [queries.national_market_share, variants.market_share_decode])
+def test_market_share(spark, nations, query):
+    steel = "ECONOMY ANODIZED STEEL"
+    order = lambda k, customer, day: {"o_orderkey": k, "o_custkey": customer, "o_orderdate": day}
+    t = nations | {
+        "part": rows(spark, "part", {"p_partkey": 1, "p_type": steel}, {"p_partkey": 2, "p_type": steel + " PLATED"}),
+        "supplier": rows(spark, "supplier", *({"s_suppkey": k, "s_nationkey": k} for k in (1, 2, 3))),
+        "customer": rows(spark, "customer", *({"c_custkey": k, "c_nationkey": k} for k in (1, 3))),
+        "orders": rows(
+            spark, "orders", order(1, 1, dt.date(1995, 1, 1)), order(2, 1, dt.date(1996, 12, 31)), order(3, 1, dt.date(1997, 1, 1)),
+            order(4, 3, dt.date(1995, 5, 5)),
+        ),
+        "lineitem": rows(
+            spark, "lineitem",
+            line(1, 1, 0, price=10), line(1, 1, 0, price=10), line(1, 3, 0, price=60),  # suppliers of any region count
+            line(1, 1, 0, part=2), line(4, 1, 0), line(3, 1, 0),  # another type, region and year
+            line(2, 2, 0, price=5),
+        ),
+    }
+    found = [(r.o_year, float(r.mkt_share)) for r in query(t, nation="GALMERE", region="EUROPE", part_type=steel).collect()]
+    assert found == [(1995, 0.25), (1996, 0.0)]
+
+
+def test_product_type_profit(spark, nations):
+    order = lambda k, day: {"o_orderkey": k, "o_orderdate": day}
+    offer = lambda part, supplier, cost: {"ps_partkey": part, "ps_suppkey": supplier, "ps_supplycost": money(cost)}
+    t = nations | {
+        "part": rows(spark, "part", {"p_partkey": 1, "p_name": "dark greenish"}, {"p_partkey": 2, "p_name": "Green"}, {"p_partkey": 3, "p_name": None}),
+        "supplier": rows(spark, "supplier", {"s_suppkey": 1, "s_nationkey": 1}, {"s_suppkey": 2, "s_nationkey": 2}),
+        # The second supplier's offer is there twice, so its line counts twice.
+        "partsupp": rows(spark, "partsupp", offer(1, 1, 3), offer(1, 2, 1), offer(1, 2, 1), offer(2, 1, 1), offer(3, 1, 1)),
+        "orders": rows(spark, "orders", order(1, dt.date(1995, 12, 31)), order(2, dt.date(1996, 1, 1))),
+        "lineitem": rows(
+            spark, "lineitem", line(1, 1, 0, quantity=2, price=10), line(2, 1, 0, quantity=5, price=10), line(2, 2, 0, quantity=4, price=10),
+            line(1, 1, 0, part=2), line(1, 1, 0, part=3), line(1, 3, 0),  # other names, and no offer
+        ),
+    }
+    assert [tuple(r) for r in queries.product_type_profit(t).collect()] == [("GALMERE", 1996, -5), ("GALMERE", 1995, 4), ("OSTERMARK", 1996, 12)]
+
+
+def test_returned_items(spark, nations):
+    order = lambda k, customer, day: {"o_orderkey": k, "o_custkey": customer, "o_orderdate": day}
+    back = {"l_returnflag": "R"}
+    t = nations | {
+        "customer": rows(spark, "customer", *({"c_custkey": k, "c_name": f"c{k}", "c_nationkey": 1} for k in range(1, 26))),
+        "orders": rows(
+            spark, "orders", *(order(k, k, dt.date(1993, 10, 1)) for k in range(1, 24)), order(24, 24, dt.date(1994, 1, 1)),
+            order(25, 25, dt.date(1993, 12, 31)),
+        ),
+        "lineitem": rows(
+            spark, "lineitem", *(line(k, 1, 0, price=5, **back) for k in range(1, 25)), line(25, 1, 0, price=4, **back), line(25, 1, 0, price=4, **back),
+            line(3, 1, 0, price=99, l_returnflag="A"), line(3, 1, 0, price=99),
+        ),
+    }
+    found = [(r.c_custkey, r.revenue) for r in queries.returned_item_reporting(t).collect()]
+    assert found == [(25, 8)] + [(k, 5) for k in range(1, 20)]  # ties by key, up to twenty rows
+
+
+def test_important_stock(spark, nations):
+    offer = lambda part, supplier, cost, available: {
+        "ps_partkey": part, "ps_suppkey": supplier, "ps_supplycost": None if cost is None else money(cost), "ps_availqty": available,
+    }
+    t = nations | {
+        "supplier": rows(spark, "supplier", *({"s_suppkey": k, "s_nationkey": 2 if k == 3 else 1} for k in (1, 2, 3))),
+        "partsupp": rows(
+            spark, "partsupp", offer(1, 1, 10, 3), offer(1, 2, 10, 3), offer(2, 1, 10, 2), offer(2, 1, 10, 1), offer(3, 1, 10, 1),
+            offer(4, 3, 10, 99), offer(5, 1, None, 9),
+        ),
+    }
+    # A tenth of 100 is 10, which part 3 has but doesn't exceed.
+    assert [tuple(r) for r in queries.important_stock(t, fraction="0.1").collect()] == [(1, 60), (2, 30)]

@@ -75,6 +75,15 @@ def test_split_columns(spark, odd):
     assert got["p_retailprice"] == f"{one.p_retailprice:.2f}" and got["p_size"] == str(one.p_size)
 
 
+def test_column_tables_join_without_a_shuffle(spark, odd):
+    stored = layouts.write_column_tables(odd["part"], "part", scratch() + "/column_tables", buckets=4)
+    columns = ["p_size", "p_comment", "p_brand"]
+    joined = layouts.join_columns(stored, "part", columns)
+    assert Counter(tuple(r) for r in joined.collect()) == Counter(tuple(r) for r in odd["part"].select("p_partkey", *columns).collect())
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_clustered_layout(spark, odd):
     stored = layouts.write_clustered(odd["lineitem"], scratch() + "/clustered", buckets=4)
     assert Counter(tuple(r) for r in stored.select(*schema.column_names("lineitem")).collect()) == Counter(

@@ -329,6 +329,14 @@ def split_columns(spark, folder):
     return spark.read.parquet(path).select("p_partkey", "column_name", "column_value")
 
 
+def join_part_columns(spark, folder):
+    """Brand, type, size and price of every part, put together from a dataset
+    for each column; the other columns aren't read."""
+    part = read_warehouse(spark, folder)["part"]
+    stored = layouts.write_column_tables(part, "part", fresh_folder(spark, "part_column_tables"), layouts.bucket_count(part.count()))
+    return layouts.join_columns(stored, "part", ["p_brand", "p_type", "p_size", "p_retailprice"])
+
+
 def write_clustered_lineitem(spark, folder):
     t = read_warehouse(spark, folder)
     buckets = layouts.bucket_count(t["lineitem"].count())

@@ -1,11 +1,12 @@
 """Join helpers.
 
-Only the two fixed-size dimension tables are ever broadcast by hand:
-nation has 25 rows and region 5 at every scale. Every other join side grows
-with the data, so its strategy is left to the optimiser, which with adaptive
-execution turns a join into a broadcast only after measuring the side at
-run time (``spark.sql.adaptive.autoBroadcastJoinThreshold``) and otherwise
-keeps a shuffled join with skew splitting.
+Two kinds of join sides are broadcast by hand: the fixed-size dimension tables
+(nation has 25 rows and region 5 at every scale), and keys that were counted and
+found few. Every other join side grows with the data, so its strategy is left to
+the optimiser, which with adaptive execution turns a join into a broadcast only
+after measuring the side at run time
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``) and otherwise keeps a
+shuffled join with skew splitting.
 """
 
 from __future__ import annotations
@@ -30,3 +31,16 @@ def nations_in_region(nation: DataFrame, region: DataFrame, region_name: str) ->
             "n_nationkey", "n_name"
         )
     )
+
+
+# Keys of one long each: some tens of megabytes on every executor at most.
+FEW_KEYS = 1_000_000
+
+
+def filter_by_few(df: DataFrame, column: str, keys: DataFrame, most: int = FEW_KEYS) -> DataFrame:
+    """``df`` without the rows that a later join of ``column`` with the single
+    column of ``keys`` drops anyway, so that these aren't shuffled on the way
+    there. With more than ``most`` keys, ``df`` stays as it is."""
+    if keys.limit(most + 1).count() > most:
+        return df
+    return df.join(F.broadcast(keys.toDF("_few")), F.col(column) == F.col("_few"), "left_semi")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wholesail.catalog import Warehouse
 from wholesail.functions.money import as_date, dec, mean, ratio, revenue, shift_months
 from wholesail.functions.text import contains_in_order
-from wholesail.operators.joins import fixed_dimension, nations_in_region
+from wholesail.operators.joins import filter_by_few, fixed_dimension, nations_in_region
 
 REV = "rev"
 
@@ -178,14 +178,15 @@ def local_supplier_volume(t: Warehouse, region: str = "ASIA", date="1994-01-01")
     )
     # Sum per (supplier, customer nation) first: the supplier join then
     # sees one row per pair instead of every line of a hot supplier.
+    suppliers = t["supplier"].select("s_suppkey", "s_nationkey")
+    wanted = suppliers.join(nations, F.col("s_nationkey") == F.col("n_nationkey")).select("s_suppkey")
     per_supplier = (
-        t["lineitem"]
+        filter_by_few(t["lineitem"], "l_suppkey", wanted)
         .select("l_orderkey", "l_suppkey", revenue().alias(REV))
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("l_suppkey", "c_nationkey")
         .agg(F.sum(REV).alias(REV))
     )
-    suppliers = t["supplier"].select("s_suppkey", "s_nationkey")
     joined = per_supplier.join(
         suppliers,
         (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey")),
@@ -223,7 +224,7 @@ def volume_shipping(t: Warehouse, nation1: str = "GALMERE", nation2: str = "OSTE
     customers = t["customer"].join(pair, F.col("c_nationkey") == F.col("n_nationkey")).select(
         "c_custkey", F.col("n_name").alias("cust_nation")
     )
-    lines = t["lineitem"].filter(
+    lines = filter_by_few(t["lineitem"], "l_suppkey", suppliers.select("s_suppkey")).filter(
         F.col("l_shipdate").between(F.lit(dt.date(1995, 1, 1)), F.lit(dt.date(1996, 12, 31)))
     ).select("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"), revenue().alias(REV))
     # Sums per supplier come first: lines of a supplier that ships much are

@@ -4,6 +4,7 @@ and copies that filters on any of several columns can skip most of."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,31 @@ def write_clustered(df: DataFrame, path: str, buckets: int, key: str = "l_orderk
     return spark.table(name)
 
 
+def write_column_tables(df: DataFrame, table: str, path: str, buckets: int) -> dict[str, DataFrame]:
+    """Store each non-key column with its type as a table of its own beside the
+    key, under ``path``. All are bucketed and sorted by the key in the same way,
+    so that :func:`join_columns` needs no shuffle. Keys must be unique and not
+    null, as a load leaves them. Returns the tables by column."""
+    keys, spark, tag = list(schema.PRIMARY_KEYS[table]), df.sparkSession, uuid.uuid4().hex[:12]
+    found = {}
+    for column in (c for c in schema.column_names(table) if c not in keys):
+        name = f"{column}_{tag}"
+        (
+            df.select(*keys, column).repartition(buckets, *keys)
+            .write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+            .option("path", f"{path}/{column}").saveAsTable(name)
+        )
+        found[column] = spark.table(name)
+    return found
+
+
+def join_columns(stored: dict[str, DataFrame], table: str, columns: list[str]) -> DataFrame:
+    """The key and the chosen ``columns`` of a table stored by
+    :func:`write_column_tables`; only their datasets are read. Buckets are merged
+    where they lie."""
+    keys = list(schema.PRIMARY_KEYS[table])
+    return reduce(lambda left, right: left.join(right.hint("merge"), keys), (stored[c] for c in columns)).select(*keys, *columns)
+
 
 RANK_BITS = 8
 

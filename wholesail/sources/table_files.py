@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wholesail import schema
@@ -17,7 +17,6 @@ from wholesail.sources.refresh_files import MAY_BE_EMPTY, parse_delimited, parse
 from wholesail.sources.warehouse import load_warehouse
 
 FILE_NAME = rf"^({'|'.join(schema.TABLES)})\.tbl\.[^.]+$"
-LINES = "file_name string, line_no int, line string, table_name string, form string"
 
 
 def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -35,43 +34,44 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     return rows.unionByName(statements).withColumn("problem", F.coalesce("problem", *empty))
 
 
+def lines_of(files: DataFrame, table: str) -> DataFrame:
+    """The lines of one table's files, with their ``form``. The beginning of the
+    file name is a filter of its own, which lets the scan skip other files' rows."""
+    name = F.col("file_name")
+    return files.filter(name.startswith(f"{table}.tbl.") & name.rlike(FILE_NAME)).select(
+        "file_name", "line_no", "line", F.when(F.col("line").startswith("INSERT INTO "), "statement").otherwise("row").alias("form")
+    )
+
+
 def load_table_files(files: DataFrame, dest: str) -> DataFrame:
     """Load the tables from ``files`` into ``dest/tables``, one row per primary
     key, parents first. Lines that don't parse, or whose file name is unknown,
     go to ``dest/quarantine`` with the reason.
 
-    Returns ``table_name, lines, rejected, duplicates_skipped, rows_loaded`` for
-    all eight tables.
+    Each line is written once before it is loaded, as the row it parsed to or as
+    it came, and counted on the way. The writes have no shuffle, so a task that
+    is run again counts once. Returns ``table_name, lines, rejected,
+    duplicates_skipped, rows_loaded`` for all eight tables.
     """
     spark = files.sparkSession
-    # Dealt to folders by table and form, each line is parsed once and in one way.
-    table = F.regexp_extract("file_name", FILE_NAME, 1)
-    files.select(
-        "file_name", "line_no", "line",
-        F.when(table != "", table).otherwise("unknown").alias("table_name"),
-        F.when(F.col("line").startswith("INSERT INTO "), "statement").otherwise("row").alias("form"),
-    ).write.partitionBy("table_name", "form").parquet(f"{dest}/lines")
-    lines = spark.read.schema(LINES).parquet(f"{dest}/lines")
-
     source = ["file_name", "line_no", "line"]
-    rejected = [lines.filter("table_name = 'unknown'").select(*source, F.lit("unknown file name").alias("problem"))]
+    unknown = ~F.coalesce(F.col("file_name").rlike(FILE_NAME), F.lit(False))
+    rejected = [files.filter(unknown).select(*source, F.lit("unknown file name").alias("problem"))]
     good, counts = {}, []
     for name in schema.TABLES:
-        path = f"{dest}/parsed/{name}"
-        own = lines.filter(F.col("table_name") == name)
-        parse_table_lines(own, name).drop("table_name", "form").write.parquet(path)
-        parsed = spark.read.parquet(path)
-        good[name] = parsed.filter("problem is null").select(*schema.column_names(name))
-        rejected.append(parsed.filter("problem is not null").select(*source, "problem"))
-        counts.append(
-            parsed.agg(
-                F.lit(schema.upper_name(name)).alias("table_name"),
-                F.count("*").alias("lines"),
-                F.count("problem").alias("rejected"),
-            )
+        path, seen = f"{dest}/parsed/{name}", Observation()
+        parsed = (
+            parse_table_lines(lines_of(files, name), name).drop("form")
+            .withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
+            .observe(seen, F.count(F.lit(1)).alias("lines"), F.count("problem").alias("rejected"))
         )
+        parsed.write.parquet(path)
+        stored = spark.read.schema(parsed.schema).parquet(path)
+        good[name] = stored.filter("problem is null").select(*schema.column_names(name))
+        rejected.append(stored.filter("problem is not null").select(*source, "problem"))
+        counts.append((schema.upper_name(name), seen.get.get("lines", 0), seen.get.get("rejected", 0)))
     reduce(DataFrame.unionByName, rejected).write.parquet(f"{dest}/quarantine")
     loaded, _ = load_warehouse(good, f"{dest}/tables")
-    return reduce(DataFrame.unionByName, counts).join(loaded, "table_name").select(
+    return spark.createDataFrame(counts, "table_name string, lines bigint, rejected bigint").join(loaded, "table_name").select(
         "table_name", "lines", "rejected", "duplicates_skipped", "rows_loaded"
     )

@@ -2,8 +2,9 @@
 
 A load writes every table in its declared column types, parents before
 children, keeping one row per declared primary key. Nothing is deleted: each
-load writes fresh folders and then appends one commit record naming them,
-which replaces the previous contents for every reader of the load log.
+load writes fresh folders, with a record for every finished table, and then
+appends one commit record naming them all, which replaces the previous contents
+for every reader of the load log.
 """
 
 from __future__ import annotations
@@ -50,44 +51,63 @@ def load_log(dest: str) -> str:
     return f"{dest}/_loads"
 
 
-def load_warehouse(t: Warehouse, dest: str) -> tuple[DataFrame, dict[str, str]]:
+def table_log(dest: str) -> str:
+    return f"{dest}/_tables"
+
+
+def _records(spark: SparkSession, log: str) -> list[dict]:
+    """The records of a log: a few short lines for each load."""
+    try:
+        return [json.loads(r.value) for r in spark.read.text(log).collect()]
+    except AnalysisException:
+        return []
+
+
+def _append(spark: SparkSession, log: str, record: dict) -> None:
+    spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("append").text(log)
+
+
+REPORT = "table_name string, rows_read bigint, rows_loaded bigint, duplicates_skipped bigint"
+
+
+def load_warehouse(t: Warehouse, dest: str, name: str | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Load the eight tables into ``dest``; returns the per-table report
     ``table_name, rows_read, rows_loaded, duplicates_skipped`` and the
-    folders written."""
+    folders written.
+
+    Each finished table gets a record of its own. A load that was stopped goes
+    on when it is called again with the same ``name`` and the same tables: it
+    writes only those without a record. Readers see none of its tables before all
+    are there."""
     spark = t["orders"].sparkSession
-    tag = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    paths = {}
+    name = name or uuid.uuid4().hex
+    done = {r["table"]: r for r in _records(spark, table_log(dest)) if r["load"] == name}
     for table in schema.TABLES:
-        path = f"{dest}/{table}/{tag}"
+        if table in done:
+            continue
+        # What a stopped attempt left behind is in another folder.
+        path = f"{dest}/{table}/{uuid.uuid4().hex}"
         typed(one_row_per_key(t[table], table), table).write.mode("errorifexists").parquet(path)
-        paths[table] = path
-    record = json.dumps({"loaded": tag, "tables": paths})
-    spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("append").text(load_log(dest))
-    parts = []
-    for i, table in enumerate(schema.TABLES):
-        read = t[table].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("k", F.lit(i))
-        loaded = spark.read.parquet(paths[table]).agg(F.count(F.lit(1)).alias("rows_loaded")).withColumn("k", F.lit(i))
-        parts.append(
-            read.join(loaded, "k").select(
-                "k",
-                F.lit(schema.upper_name(table)).alias("table_name"),
-                F.col("rows_read").cast("bigint"),
-                F.col("rows_loaded").cast("bigint"),
-                (F.col("rows_read") - F.col("rows_loaded")).cast("bigint").alias("duplicates_skipped"),
-            )
-        )
-    report = reduce(DataFrame.unionByName, parts).orderBy("k").drop("k")
-    return report, paths
+        done[table] = {
+            "load": name, "table": table, "path": path,
+            "read": t[table].count(), "loaded": spark.read.schema(schema.struct_type(table)).parquet(path).count(),
+        }
+        _append(spark, table_log(dest), done[table])
+    paths = {table: done[table]["path"] for table in schema.TABLES}
+    if all(r.get("load") != name for r in _records(spark, load_log(dest))):
+        tag = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{name}"
+        _append(spark, load_log(dest), {"loaded": tag, "load": name, "tables": paths})
+    counts = [(schema.upper_name(n), done[n]["read"], done[n]["loaded"], done[n]["read"] - done[n]["loaded"]) for n in schema.TABLES]
+    return spark.createDataFrame(counts, REPORT).coalesce(1), paths
 
 
 def loaded_tables(spark: SparkSession, dest: str) -> Warehouse:
     """The tables of the newest load in ``dest``."""
-    try:
-        records = spark.read.text(load_log(dest)).collect()
-    except AnalysisException:
+    records = _records(spark, load_log(dest))
+    if not records:
         raise FileNotFoundError(dest)
-    newest = max((json.loads(r.value) for r in records), key=lambda r: r["loaded"])
-    return {t: spark.read.parquet(p) for t, p in newest["tables"].items()}
+    newest = max(records, key=lambda r: r["loaded"])
+    return {t: spark.read.schema(schema.struct_type(t)).parquet(p) for t, p in newest["tables"].items()}
 
 
 _JDBC_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.DateType: "DATE"}
