@@ -87,6 +87,21 @@ def test_quality_measures_equal_brute_force(spark, texts):
         assert not (r.base_failed and r.kept)
 
 
+def test_quality_rules_fail_texts_for_repetition_alone(spark):
+    passage, long_words = prose(3, 60), " ".join(f"{'x' * 40}{k}" for k in range(6))
+    texts = [
+        f"{passage} {prose(4, 900, 10**6)} {passage}",  # over 50 words
+        f"{prose(5, 25)} {prose(6, 400, 10**6)} {prose(5, 25)}",  # over 5% of the text
+        f"{prose(5, 25)} {prose(6, 900, 10**6)} {prose(5, 25)}",
+        f"{long_words} {prose(7, 200, 10**6)} {long_words}",  # few words, but many characters
+        prose(8, 300, 10**6), prose(8, 300, 10**6).replace("w", "#"),
+    ]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id long, text string")
+    rules = ["base_failed", "repetition_failed", "symbols_failed", "kept"]
+    found = [[k for k in rules if r[k]] for r in repetition.quality_rules(df).orderBy("id").collect()]
+    assert found == [["repetition_failed"], ["repetition_failed"], ["kept"], ["repetition_failed"], ["kept"], ["symbols_failed"]]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, s, n) for i, (s, n) in enumerate([*[("a", 50)] * 40, ("a", 9000), *[("b", 7)] * 30, *[(None, 100)] * 50, ("c", 0), ("c", None)])]
     df = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -161,6 +176,26 @@ def test_winnowing_keeps_its_promise(spark):
     assert [len(k) for k in kept[len(rows) :]] == [0, 0, 1]
 
 
+def test_kept_hashes_equal_a_loop_over_windows(spark):
+    texts = ["to be or not " * 9, "a " * 40, "a b", *(prose(k, k, 6) for k in range(1, 40)), prose(1, 3000, 9)]
+    # Hashes of all runs of words, from Spark's own function.
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id long, text string")
+    w = F.split(F.trim("text"), " ")
+    two = lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))
+    runs = F.when(F.size(w) < 4, F.array(F.xxhash64(w))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - 4, F.lit(0))), lambda i: F.xxhash64(two(i), two(i + 2)))
+    )
+    for r in df.select(runs.alias("runs"), winnowing.fingerprint(F.col("text")).alias("kept")).collect():
+        least = [(h % 2**64) >> 4 for h in r.runs]
+        wanted = []
+        for start in range(max(1, len(least) - winnowing.WINDOW + 1)):
+            window = least[start : start + winnowing.WINDOW]
+            at = start + max(i for i, h in enumerate(window) if h == min(window))
+            if (least[at], at) not in wanted[-1:]:
+                wanted.append((least[at], at))
+        assert [tuple(k) for k in r.kept] == wanted
+
+
 def test_bpe_stitches_chunks(spark):
     ranks = queries.tokenizer_ranks()
     encoder = bpe._vocabulary(ranks)[0]

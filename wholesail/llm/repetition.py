@@ -24,7 +24,8 @@ from wholesail.llm.words import Words, mix, text_slices
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeat_chars", "longest_repeat"]
+VERDICTS = ["base_failed", "repetition_failed", "symbols_failed", "kept"]
 
 
 def quality_rules(
@@ -34,21 +35,26 @@ def quality_rules(
     window: int = 5,
     max_repeat_percent: int = 20,
     max_passage: int = 50,
+    long_passage: int = 20,
+    max_passage_percent: int = 5,
     max_symbol_percent: int = 10,
 ) -> DataFrame:
-    """``df`` with the measures of each text, ``base_failed`` and ``kept``.
-
-    ``base_failed``: fewer than ``min_words`` words, or more than
-    ``max_repeat_percent`` of them in windows of ``window`` words that the
-    text has twice; that is, in passages of at least ``window`` words that
-    occur again. Of the others, a text is kept unless its longest repeated
-    passage has over ``max_passage`` words, or it has over
-    ``max_symbol_percent`` symbols ``#*$%&|<>`` per hundred words. A null text
-    counts as one without words. Columns of ``df`` that have the name of a
-    result column are replaced.
+    """``df`` with the measures of each text, and which rules it fails.
+
+    * ``base_failed``: fewer than ``min_words`` words, or more than
+      ``max_repeat_percent`` of them in passages of at least ``window`` words
+      that occur again.
+    * ``repetition_failed``: more than that percentage of the characters in such
+      passages, or a longest repeated passage that has over ``max_passage`` words,
+      or at least ``long_passage`` words and over ``max_passage_percent`` of the text.
+    * ``symbols_failed``: over ``max_symbol_percent`` symbols ``#*$%&|<>`` per
+      hundred words.
+
+    ``kept`` texts fail none of them. A null text counts as one without words.
+    Columns of ``df`` that have the name of a result column are replaced.
     """
     names = [*MEASURES]
-    own = [f for f in df.schema.fields if f.name not in {*names, "base_failed", "kept"}]
+    own = [f for f in df.schema.fields if f.name not in {*names, *VERDICTS}]
     schema = T.StructType([*own, *(T.StructField(n, T.LongType()) for n in names)])
     keep = [f.name for f in own]
 
@@ -61,18 +67,17 @@ def quality_rules(
                     [*rows.columns, *(pa.array(found[n], pa.int64()) for n in names)], names=[*keep, *names]
                 )
 
-    n = F.col("n_words")
-    base = (n < min_words) | (F.col("n_repeat_words") * 100 > n * max_repeat_percent)
+    n, longest = F.col("n_words"), F.col("longest_repeat")
+    too_long = (longest > max_passage) | ((longest >= long_passage) & (longest * 100 > n * max_passage_percent))
     return (
         in_small_batches(df.select(keep))
         .mapInArrow(measure, schema)
-        .withColumn("base_failed", base)
-        .withColumn(
-            "kept",
-            ~base
-            & (F.col("longest_repeat") <= max_passage)
-            & (F.col("n_symbols") * 100 <= n * max_symbol_percent),
-        )
+        .withColumns({
+            "base_failed": (n < min_words) | (F.col("n_repeat_words") * 100 > n * max_repeat_percent),
+            "repetition_failed": (F.col("repeat_chars") * 100 > F.col("word_chars") * max_repeat_percent) | too_long,
+            "symbols_failed": F.col("n_symbols") * 100 > n * max_symbol_percent,
+        })
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("repetition_failed") & ~F.col("symbols_failed"))
     )
 
 
@@ -85,12 +90,14 @@ def measures(words: Words, window: int) -> dict[str, np.ndarray]:
     repeats = repeated_runs(words, window)
     longest = np.zeros(n_texts, np.int64)
     np.maximum.at(longest, words.text_of, repeats)
+    covered, chars = _covered(repeats), begins[words.ends] - begins[words.starts]
     return {
         "n_words": np.diff(words.first),
-        "word_chars": per_text(begins[words.ends] - begins[words.starts]),
+        "word_chars": per_text(chars),
         "n_symbols": np.diff(symbols[words.bounds]),
         "n_dup_lines": _repeated_lines(words),
-        "n_repeat_words": per_text(_covered(repeats)),
+        "n_repeat_words": per_text(covered),
+        "repeat_chars": per_text(chars * covered),
         "longest_repeat": longest,
     }
 

@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,8 @@ from wholesail.llm.tables import in_small_batches, stored
 from wholesail.llm.words import NOT_LETTERS, Words, mix, text_slices
 
 STEMS = (4, 5, 6, 7, 8)
-WORD_LISTS = 3
+# Whole words are in the first lexicon, beginnings of words in the others.
+WORD_LISTS = 1
 LEXICONS = WORD_LISTS + len(STEMS)
 PATTERNS = ("shouting", "exclamations")
 VOTERS = LEXICONS + len(PATTERNS)
@@ -47,7 +48,7 @@ class ToxicityModel:
 def terms_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(word, term hash, lexicon)`` of whole words and of word beginnings."""
     hashes = words.hashes()
-    yield np.arange(len(hashes)), hashes, (hashes % np.uint64(WORD_LISTS)).astype(np.int64)
+    yield np.arange(len(hashes)), hashes, np.zeros(len(hashes), np.int64)
     for k, length in enumerate(STEMS):
         longer = np.flatnonzero(words.ends - words.starts > length)
         yield longer, mix(words.hashes(length)[longer] + np.uint64(length)), np.full(len(longer), WORD_LISTS + k)
@@ -167,28 +168,45 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, rates: np.ndarray, pri
 
 
 def _linear(rows: list[np.ndarray], target: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on sparse 0/1 rows with soft targets."""
-    x = np.zeros((len(rows), size + 1))
-    x[:, size] = 1
-    for i, terms in enumerate(rows):
-        x[i, terms] = 1
+    """Logistic regression on sparse 0/1 rows with soft targets, by Newton steps."""
+    row, term = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
+    times = lambda w: np.bincount(row, w[term], len(rows)) + w[size]
+    back = lambda r: np.append(np.bincount(term, r[row], size), r.sum())
     w, ridge = np.zeros(size + 1), np.append(np.full(size, 0.1), 1e-3)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(times(w), -30, 30)))
         curve = counts * np.maximum(p * (1 - p), 1e-6)
-        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(ridge), x.T @ (counts * (target - p)) - ridge * w)
+        step = _solve(lambda v: back(curve * times(v)) + ridge * v, back(counts * (target - p)) - ridge * w, back(curve) + ridge)
         w += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-4:
             break
     return w[:size], float(w[size])
 
 
-def fit_toxicity(texts: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_terms: int = 400) -> ToxicityModel:
+def _solve(product: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """``x`` with ``product(x) = wanted`` by conjugate gradients, which never need
+    the whole matrix."""
+    x, left = np.zeros(len(wanted)), wanted.copy()
+    scaled = left / diagonal
+    way, size = scaled, left @ scaled
+    for _ in range(2 * len(wanted)):
+        if np.abs(left).max() < 1e-9:
+            break
+        ahead = product(way)
+        far = size / (way @ ahead)
+        x, left = x + far * way, left - far * ahead
+        scaled = left / diagonal
+        size, before = left @ scaled, size
+        way = scaled + size / before * way
+    return x
+
+
+def fit_toxicity(texts: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
     """Learn from ``texts`` (id, text) and ``labels`` (id, toxic 0 or 1).
 
     The lexicons and the classifier use at most ``max_labelled`` labelled
     texts, those with the smallest hash of their id; the label model counts
-    the votes on all ``texts``. Labels other than 0 and 1 are ignored.
+    the votes on all ``texts``. No other limit applies. Labels other than 0 and 1 are ignored.
     Without labels of both classes every text gets the same score.
     """
     chosen = (
@@ -210,8 +228,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     best = (
         _term_counts(texts.join(F.broadcast(chosen), "id"))
         .filter((k > 0) & (rate > F.greatest(base, F.lit(0.5))) & (gain > 14))
-        .withColumn("gain", gain)
-        .orderBy(F.desc("gain"), "term", "lexicon").limit(max_terms).collect()
+        .select("term", "lexicon").collect()  # only terms of several toxic texts among the labelled ones
     )
     best = sorted({r.term % (1 << 64): r.lexicon for r in best}.items())
     if not best:
@@ -220,7 +237,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     harmless = (
         _stem_words(texts.join(F.broadcast(chosen), "id"), model)
         .filter((F.col("clean") >= 2) & (F.col("clean") * 5 >= F.col("texts")))
-        .orderBy(F.desc("clean"), "word").limit(max_terms).collect()
+        .select("word").collect()
     )
     model.exceptions = np.array(sorted(r.word % (1 << 64) for r in harmless), np.uint64)
 
