@@ -43,7 +43,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score under one half for toxicity."""
+    """Documents that score under one half for toxicity. Texts are scored whole;
+    null and empty ones score like a text without any toxic term and stay."""
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter(~held_out(F.col("id")))
     labels = read(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), "toxic").filter(~held_out(F.col("id")))
     scored = toxicity_scores(_aside(docs), fit_toxicity(texts, labels))
@@ -51,7 +52,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the rules on length, repetition and symbols."""
+    """Documents that pass the rules on length, repetition and symbols, judged by
+    their whole text. Null and empty texts have too few words and go."""
     return _back(quality_rules(_aside(docs)).filter("kept"), docs)
 
 
@@ -76,7 +78,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, source, lang, n_tokens, tokens``, and whether decoding the
-    tokens gives back the text."""
+    tokens gives back the text. Null and empty texts have no tokens; long ones are
+    encoded whole."""
     ranks = tokenizer_ranks()
     tokens = encode_texts(docs.select("doc_id", "source", "lang", "text"), ranks)
     both = decode_tokens(tokens, ranks)
