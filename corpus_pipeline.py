@@ -81,7 +81,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokens gives back the text. Null and empty texts have no tokens; long ones are
     encoded whole."""
     ranks = tokenizer_ranks()
-    tokens = encode_texts(docs.select("doc_id", "source", "lang", "text"), ranks)
+    # Stored in between, as tasks that encode and decode need two Python workers each.
+    tokens = stored(encode_texts(docs.select("doc_id", "source", "lang", "text"), ranks), "encoded-texts")
     both = decode_tokens(tokens, ranks)
     return both.select(
         "doc_id", "source", "lang", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), "tokens",
