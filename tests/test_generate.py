@@ -132,6 +132,13 @@ def test_chunks_and_task_counts_agree(spark, tmp_path):
         assert len(runs) == 1
 
 
+def test_lines_share_their_powers(spark):
+    """Drawing each column from the start takes most of a run's time."""
+    _, lines = gen.gen_orders_and_lines(spark, 0.01)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at([1,16807,") <= 2
+
+
 def test_supplier_remarks_are_planted(spark):
     suppliers = gen.gen_supplier(spark, 1, 1, 10000)
     planted = suppliers.filter(F.col("s_comment").like("%Customer %Complaints%") | F.col("s_comment").like("%Customer %Recommends%"))

@@ -65,18 +65,23 @@ def sentence_patterns() -> list[tuple[tuple[str, ...], int]]:
     return out
 
 
+# A class as one number: the place of its first word, and the number of words.
+COUNT_BITS = 11
+
+
 def _lexicon():
-    words, offsets, sizes = [], {}, {}
+    """All words, repeated as often as they weigh and with the blank before
+    them, and for each class the number that finds its own."""
+    words, found = [], {}
     for name, pairs in CLASSES.items():
-        offsets[name] = len(words)
+        first = len(words) + 1
         for word, weight in pairs:
-            words.extend([word] * weight)
-        sizes[name] = len(words) - offsets[name]
-    return words, offsets, sizes
+            words.extend([word if name in ATTACHED else f" {word}"] * weight)
+        found[name] = first << COUNT_BITS | len(words) + 1 - first
+    return words, found
 
 
-_WORDS, _OFFSETS, _SIZES = _lexicon()
-_CODES = {name: i for i, name in enumerate(CLASSES)}
+_WORDS, _CODES = _lexicon()
 _PATTERNS = sentence_patterns()
 
 
@@ -103,45 +108,53 @@ def _constants() -> dict[str, Column]:
 def _build_constants() -> dict[str, Column]:
     return {
         "words": _constant(_WORDS, "array<string>"),
-        "offsets": _constant([_OFFSETS[c] for c in CLASSES], "array<int>"),
-        "sizes": _constant([_SIZES[c] for c in CLASSES], "array<int>"),
-        "attached": _constant([c in ATTACHED for c in CLASSES], "array<boolean>"),
-        "patterns": _constant([[_CODES[c] for c in p] for p, _ in _PATTERNS], "array<array<int>>"),
+        "patterns": _constant([[_CODES[c] for c in p] for p, _ in _PATTERNS], "array<array<bigint>>"),
     }
 
 
 def _choice(h: Column, weights) -> Column:
-    """Index of a weighted choice from a hash, as a chain of comparisons."""
-    x = F.pmod(h, F.lit(sum(weights)))
-    out, edge = None, 0
-    for i, w in enumerate(weights[:-1]):
-        edge += w
-        out = F.when(x < edge, F.lit(i)) if out is None else out.when(x < edge, F.lit(i))
-    return out.otherwise(F.lit(len(weights) - 1))
+    """Index of a weighted choice from a hash, looked up in a constant array
+    that repeats each index as often as it weighs."""
+    slots = [i for i, w in enumerate(weights) for _ in range(w)]
+    return F.element_at(_constant(slots, "array<int>"), (F.pmod(h, F.lit(len(slots))) + 1).cast("int"))
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out a single time. Spark evaluates
+    the body of a lambda as written, so an expression named twice in it, or
+    named in a loop, is evaluated each time."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _pattern_index(key: Column, tag: Column, s: Column) -> Column:
     """Index into the pattern table: the sentence form, then one weighted
     choice per phrase, in the order the table enumerates them."""
-    form = _choice(F.xxhash64(key, tag, s, F.lit(-10)), [w for _, w in dists.SENTENCES])
-    out = None
-    base = 0
-    for f, (text, _) in enumerate(dists.SENTENCES):
-        kinds = text.split()[:-1]
-        index = F.lit(base)
-        for k, kind in enumerate(kinds):
-            forms = _phrase_forms(kind)
-            pick = _choice(F.xxhash64(key, tag, s, F.lit(-20 - k)), [w for _, w in forms])
-            stride = 1
-            for later in kinds[k + 1:]:
-                stride *= len(_phrase_forms(later))
-            index = index + pick * stride
-        total = 1
-        for kind in kinds:
-            total *= len(_phrase_forms(kind))
-        base += total
-        out = F.when(form == f, index) if out is None else out.when(form == f, index)
-    return out
+
+    def index_of(form: Column) -> Column:
+        out = None
+        base = 0
+        for f, (text, _) in enumerate(dists.SENTENCES):
+            kinds = text.split()[:-1]
+            index = F.lit(base)
+            for k, kind in enumerate(kinds):
+                forms = _phrase_forms(kind)
+                pick = _choice(F.xxhash64(key, tag, s, F.lit(-20 - k)), [w for _, w in forms])
+                stride = 1
+                for later in kinds[k + 1:]:
+                    stride *= len(_phrase_forms(later))
+                index = index + pick * stride
+            total = 1
+            for kind in kinds:
+                total *= len(_phrase_forms(kind))
+            base += total
+            out = F.when(form == f, index) if out is None else out.when(form == f, index)
+        return out
+
+    return once(_choice(F.xxhash64(key, tag, s, F.lit(-10)), [w for _, w in dists.SENTENCES]), index_of)
+
+
+# A text starts at one of this many first characters.
+STARTS = 12
 
 
 def prose(key: Column, name: str, length: Column) -> Column:
@@ -153,19 +166,25 @@ def prose(key: Column, name: str, length: Column) -> Column:
         pattern = F.element_at(c["patterns"], (_pattern_index(key, tag, s) + 1).cast("int"))
 
         def token(code: Column, k: Column) -> Column:
-            h = F.xxhash64(key, tag, s, k)
-            index = F.element_at(c["offsets"], code + 1) + F.pmod(h, F.element_at(c["sizes"], code + 1).cast("bigint")) + 1
-            word = F.element_at(c["words"], index.cast("int"))
-            glue = F.when((k == 0) | F.element_at(c["attached"], code + 1), F.lit("")).otherwise(F.lit(" "))
-            return F.concat(glue, word)
+            choice = F.pmod(F.xxhash64(key, tag, s, k), code.bitwiseAND(F.lit((1 << COUNT_BITS) - 1)))
+            return F.element_at(c["words"], (F.shiftright(code, COUNT_BITS) + choice).cast("int"))
 
         return F.array_join(F.transform(pattern, token), "")
 
-    # A sentence is at least eight characters, so this many always suffice.
-    count = (length / 8).cast("int") + 2
-    sentences = F.transform(F.sequence(F.lit(1), count), sentence)
-    start = F.pmod(F.xxhash64(key, tag, F.lit(-1)), F.lit(12)) + 1
-    return F.substring(F.array_join(sentences, " "), start.cast("int"), length.cast("int"))
+    def text(n: Column) -> Column:
+        # A sentence is at least eight characters, so this many always
+        # suffice; no more are made than the text needs.
+        count = (n / 8).cast("int") + 2
+
+        def longer(made: Column, s: Column) -> Column:
+            return F.when(F.length(made) > n + STARTS, made).otherwise(F.concat(made, sentence(s)))
+
+        made = F.aggregate(F.sequence(F.lit(1), count), F.lit(""), longer)
+        # The first sentence, too, has a blank before it.
+        start = F.pmod(F.xxhash64(key, tag, F.lit(-1)), F.lit(STARTS)) + 2
+        return F.substring(made, start.cast("int"), n.cast("int"))
+
+    return once(length, text)
 
 
 def random_text(key: Column, name: str, length: Column) -> Column:

@@ -9,8 +9,8 @@ seed and a fixed budget ``b`` of draws per row, so draw ``j`` of row ``r``
 
 and depends only on ``r``: any row, chunk or task can be computed on its
 own, in any order, and a retried task recomputes exactly the same rows. The
-power is taken from three constant tables of 2048 powers each, indexed by
-11-bit digits of the exponent, so a draw is three multiplications.
+power is taken from four constant tables of 256 powers each, indexed by
+8-bit digits of the exponent, so a draw is four multiplications.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 MODULUS = 2147483647
 MULTIPLIER = 16807
-DIGIT_BITS = 11
-DIGITS = 3
+DIGIT_BITS = 8
+DIGITS = 4
 
 
 def _power_table(k: int) -> list[int]:
@@ -50,39 +50,56 @@ def _table(k: int) -> Column:
     return _PARSED[(ctx, k)]
 
 
-def jump(seed: int | Column, exponent: Column) -> Column:
-    """``seed * 16807 ** exponent mod (2^31 - 1)``."""
+def power(exponent: Column) -> Column:
+    """``16807 ** exponent mod (2^31 - 1)``."""
     e = F.pmod(exponent.cast("bigint"), F.lit(MODULUS - 1))
-    state = seed if isinstance(seed, Column) else F.lit(seed).cast("bigint")
     mask = F.lit((1 << DIGIT_BITS) - 1)
+    found = None
     for k in range(DIGITS):
         digit = F.shiftright(e, DIGIT_BITS * k).bitwiseAND(mask)
-        state = F.pmod(state * F.element_at(_table(k), (digit + 1).cast("int")), F.lit(MODULUS))
-    return state
+        factor = F.element_at(_table(k), (digit + 1).cast("int"))
+        found = factor if found is None else times(found, factor)
+    return found
+
+
+def times(a: Column, b: Column) -> Column:
+    return F.pmod(a * b, F.lit(MODULUS))
 
 
 @dataclass(frozen=True)
 class Stream:
+    """The draws of one column. Streams of the same budget need the same power
+    for the same draw of a row; where many are drawn from, that power is a
+    column of its own, and ``uniform_at`` and ``pick_at`` take it."""
+
     seed: int
     budget: int
 
-    def state(self, row: Column, draw: int | Column = 1) -> Column:
-        """State after draw ``draw`` of row ``row``."""
+    def power(self, row: Column, draw: int | Column = 1) -> Column:
         d = draw if isinstance(draw, Column) else F.lit(draw)
-        return jump(self.seed, (row.cast("bigint") - 1) * self.budget + d)
+        return power((row.cast("bigint") - 1) * self.budget + d)
 
     def uniform(self, lo, hi, row: Column, draw: int | Column = 1) -> Column:
+        """Draw ``draw`` of row ``row`` as an integer from ``lo`` to ``hi``."""
+        return self.uniform_at(lo, hi, self.power(row, draw))
+
+    def uniform_at(self, lo, hi, power: Column, later: int = 0) -> Column:
         """An integer from ``lo`` to ``hi`` inclusive: ``lo + floor(state /
-        (2^31 - 1) * (hi - lo + 1))`` in double arithmetic."""
+        (2^31 - 1) * (hi - lo + 1))`` in double arithmetic. The state is that
+        ``later`` draws after the one of ``power``."""
         lo_c = lo if isinstance(lo, Column) else F.lit(lo)
         hi_c = hi if isinstance(hi, Column) else F.lit(hi)
         span = (hi_c - lo_c + 1).cast("double")
-        fraction = self.state(row, draw).cast("double") / F.lit(float(MODULUS))
+        state = times(power, F.lit(self.seed * pow(MULTIPLIER, later, MODULUS) % MODULUS).cast("bigint"))
+        fraction = state.cast("double") / F.lit(float(MODULUS))
         return (lo_c.cast("bigint") + F.floor(fraction * span)).cast("bigint")
 
     def pick(self, values, row: Column, draw: int | Column = 1) -> Column:
         """An entry of an equal-weight list."""
-        index = self.uniform(1, len(values), row, draw)
+        return self.pick_at(values, self.power(row, draw))
+
+    def pick_at(self, values, power: Column) -> Column:
+        index = self.uniform_at(1, len(values), power)
         return F.element_at(F.array(*[F.lit(v) for v in values]), index.cast("int"))
 
 

@@ -5,8 +5,8 @@ expressions, one narrow stage with a task per slice of rows: a row depends
 only on its number (see :mod:`wholesail.generate.rng`), so the tables are
 the same for any number of tasks, a chunk equals the same rows of a full
 run, and a lost task is simply recomputed. An order and its one to seven
-lines are made together as an array column; lineitem is that array
-inlined, so the two never meet in a join or shuffle.
+lines are drawn from the same row number, so the two never meet in a join or
+shuffle.
 
 Keys, numbers, dates, flags, list picks and comment lengths follow the
 benchmark generator's rules draw for draw. Comment and address text is
@@ -17,6 +17,8 @@ generator's byte for byte, since it slices one long sequential text.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +28,9 @@ from wholesail.catalog import Warehouse
 from wholesail.generate import dists, rng
 from wholesail.generate.prose import prose, random_text
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
+# Tables whose rows are made from the row numbers of another.
+BASE_TABLES = {"partsupp": "part", "lineitem": "orders"}
 EPOCH = dt.date(dists.START_YEAR, 1, 1)
 
 
@@ -165,27 +169,24 @@ def gen_customer(spark: SparkSession, sf: float, lo: int = 1, hi: int | None = N
 
 def with_part_name(df: DataFrame, i: Column) -> DataFrame:
     """Adds ``p_name``: the first five places of a shuffle of the 92
-    colours, which only the first five swaps decide. Each swap is its own
-    projection over the previous array, so the plan grows linearly."""
-    df = df.withColumn("_colors", F.array(*[F.lit(c) for c in dists.COLORS]))
-    last = len(dists.COLORS) - 1
-    for place in range(5):
-        pick = (rng.P_NAME.uniform(place, last, i, place + 1) + 1).cast("int")
-        df = df.withColumn("_pick", pick)
-        chosen = F.element_at(F.col("_colors"), F.col("_pick"))
-        here = F.element_at(F.col("_colors"), place + 1)
-        df = df.withColumn(
-            "_colors",
-            F.transform(F.col("_colors"), _swap(place, F.col("_pick"), chosen, here)),
-        )
-    return df.withColumn("p_name", F.array_join(F.slice("_colors", 1, 5), " ")).drop("_colors", "_pick")
+    colours, which only the first five swaps decide.
 
+    Swap k exchanges place k with a later one, ``_pick{k}``. So a place holds
+    its own colour, unless an earlier swap picked it: then it holds what was in
+    that swap's own place, ``_moved``."""
+    places = range(5)
+    last = len(dists.COLORS) - 1
+    df = df.withColumns({f"_pick{k}": rng.P_NAME.uniform(k, last, i, k + 1).cast("int") for k in places})
 
-def _swap(place: int, pick: Column, chosen: Column, here: Column):
-    def swap(c: Column, k: Column) -> Column:
-        return F.when(k == place, chosen).when(k + 1 == pick, here).otherwise(c)
+    def held(place: Column, swap: int) -> Column:
+        """Colour number in ``place`` before swap ``swap``."""
+        return F.coalesce(*(F.when(F.col(f"_pick{j}") == place, F.col(f"_moved{j}")) for j in reversed(range(swap))), place)
 
-    return swap
+    for k in places:
+        df = df.withColumn(f"_moved{k}", held(F.lit(k), k))
+    colors = F.array(*[F.lit(c) for c in dists.COLORS])
+    chosen = [F.element_at(colors, held(F.col(f"_pick{k}"), k) + 1) for k in places]
+    return df.withColumn("p_name", F.concat_ws(" ", *chosen)).drop(*(f"_{c}{k}" for c in ("pick", "moved") for k in places))
 
 
 def gen_part(spark: SparkSession, sf: float, lo: int = 1, hi: int | None = None, tasks=None) -> DataFrame:
@@ -226,123 +227,119 @@ def gen_partsupp(spark: SparkSession, sf: float, lo: int = 1, hi: int | None = N
     )
 
 
-def _orders_with_lines(spark: SparkSession, sf: float, lo: int, hi: int, tasks, seq: int | Column, draw_row: Column) -> DataFrame:
-    """Orders numbered ``lo..hi`` with their lines as an array ``lines``.
+def _order_rows(spark: SparkSession, lo: int, hi: int, tasks, seq: int | Column, draw_row: Column) -> DataFrame:
+    """Orders numbered ``lo..hi``, with what both their own columns and their
+    lines are drawn from: ``r, o_orderkey, odate, n_lines`` and the powers of
+    the first draw of an order, ``once``, and of the one before its first line,
+    ``before``.
 
     ``draw_row`` is the row number the draws are taken at (the order
     number for base data)."""
-    customers = row_count("customer", sf)
-    parts = row_count("part", sf)
-    suppliers = row_count("supplier", sf)
-    i = F.col("i")
-    r = F.col("r")
-    rows = _rows(spark, lo, hi, tasks).withColumn("r", draw_row)
-    c = rng.O_CUSTOMER.uniform(1, customers, r)
-    c1 = F.when(F.pmod(c, F.lit(3)) == 0, F.least(c + 1, F.lit(customers))).otherwise(c)
-    custkey = F.when(F.pmod(c1, F.lit(3)) == 0, c1 - 1).otherwise(c1)
-    base = rows.select(
-        i, r,
-        sparse_key(i, seq).alias("o_orderkey"),
-        custkey.alias("o_custkey"),
-        rng.O_DATE.uniform(0, dists.ORDER_DATE_SPAN, r).alias("odate"),
-        rng.O_PRIORITY.pick(dists.PRIORITIES, r).alias("o_orderpriority"),
-        F.format_string("Clerk#%09d", rng.O_CLERK.uniform(1, max(int(sf * dists.CLERKS_PER_SCALE), dists.CLERKS_PER_SCALE), r)).alias("o_clerk"),
-        rng.O_LINES.uniform(1, dists.MAX_LINES, r).alias("n_lines"),
-    )
-    lo_len, hi_len = _length("lineitem")
-
-    def line(j: Column) -> Column:
-        partkey = rng.L_PART.uniform(1, parts, r, j)
-        quantity = rng.L_QTY.uniform(1, 50, r, j)
-        ship = F.col("odate") + rng.L_SHIP.uniform(1, 121, r, j)
-        return F.struct(
-            j.alias("j"),
-            partkey.alias("partkey"),
-            offer_supplier(partkey, rng.L_SUPP.uniform(0, 3, r, j), suppliers).alias("suppkey"),
-            quantity.alias("quantity"),
-            (retail_cents(partkey) * quantity).alias("price"),
-            rng.L_DISCOUNT.uniform(0, 10, r, j).alias("discount"),
-            rng.L_TAX.uniform(0, 8, r, j).alias("tax"),
-            rng.L_INSTRUCT.pick(dists.INSTRUCTIONS, r, j).alias("instruct"),
-            rng.L_MODE.pick(dists.SHIP_MODES, r, j).alias("mode"),
-            ship.alias("ship"),
-            (F.col("odate") + rng.L_COMMIT.uniform(30, 90, r, j)).alias("commit"),
-            (ship + rng.L_RECEIPT.uniform(1, 30, r, j)).alias("receipt"),
-            rng.L_COMMENT.uniform(lo_len, hi_len, r, j * 2).alias("comment_length"),
+    r, first = F.col("r"), F.col("once")
+    return (
+        _rows(spark, lo, hi, tasks)
+        .select(draw_row.alias("r"), sparse_key(F.col("i"), seq).alias("o_orderkey"))
+        .select("r", "o_orderkey", rng.O_DATE.power(r).alias("once"), rng.L_SHIP.power(r, 0).alias("before"))
+        .select(
+            "*",
+            rng.O_DATE.uniform_at(0, dists.ORDER_DATE_SPAN, first).alias("odate"),
+            rng.O_LINES.uniform_at(1, dists.MAX_LINES, first).alias("n_lines"),
         )
+    )
 
-    drafted = base.withColumn("draft", F.transform(F.sequence(F.lit(1), F.col("n_lines")), line))
-    cut = dists.CURRENT_DAY
 
-    def finish(l: Column, k: Column) -> Column:
-        # Only lines received by the cut draw a return flag, so the draw
-        # number is the count of such lines up to this one.
-        flag_draw = F.size(F.filter(F.slice(F.col("draft"), 1, k + 1), lambda x: x["receipt"] <= cut))
-        flag = F.when(
-            l["receipt"] <= cut, rng.L_FLAG.pick(dists.RETURN_FLAGS, r, flag_draw)
-        ).otherwise(F.lit("N"))
-        return F.struct(
-            l["j"].alias("j"), l["partkey"].alias("partkey"), l["suppkey"].alias("suppkey"),
-            l["quantity"].alias("quantity"), l["price"].alias("price"), l["discount"].alias("discount"),
-            l["tax"].alias("tax"), l["instruct"].alias("instruct"), l["mode"].alias("mode"),
-            l["ship"].alias("ship"), l["commit"].alias("commit"), l["receipt"].alias("receipt"),
-            l["comment_length"].alias("comment_length"),
-            flag.alias("flag"),
-            F.when(l["ship"] <= cut, "F").otherwise("O").alias("status"),
-        )
+LINE_NUMBERS = range(1, dists.MAX_LINES + 1)
+
 
-    lined = drafted.withColumn("lines", F.transform(F.col("draft"), finish)).drop("draft")
+def _ship_day(power: Column, line: int = 0) -> Column:
+    return F.col("odate") + rng.L_SHIP.uniform_at(1, 121, power, line)
 
-    def charge(l: Column) -> Column:
-        net = F.floor(l["price"] * (F.lit(100) - l["discount"]) / 100)
-        return F.floor(net * (F.lit(100) + l["tax"]) / 100).cast("bigint")
 
-    total = F.aggregate(F.col("lines"), F.lit(0).cast("bigint"), lambda acc, l: acc + charge(l))
-    shipped = F.size(F.filter(F.col("lines"), lambda l: l["status"] == "F"))
-    status = F.when(shipped == F.col("n_lines"), "F").when(shipped == 0, "O").otherwise("P")
-    lo_o, hi_o = _length("orders")
-    return lined.select(
-        "i", "r", "o_orderkey", "o_custkey",
+def _receipt_day(power: Column, line: int = 0) -> Column:
+    return _ship_day(power, line) + rng.L_RECEIPT.uniform_at(1, 30, power, line)
+
+
+def _orders(rows: DataFrame, sf: float) -> DataFrame:
+    """Orders of :func:`_order_rows`. Of their lines, only what the status and
+    the total price depend on is drawn. The few lines there can be are written
+    out, since Spark compiles that, but not the body of a lambda."""
+    customers, parts = row_count("customer", sf), row_count("part", sf)
+    r, first, before, n_lines = (F.col(c) for c in ("r", "once", "before", "n_lines"))
+    c = rng.O_CUSTOMER.uniform_at(1, customers, first)
+    c1 = F.when(F.pmod(c, F.lit(3)) == 0, F.least(c + 1, F.lit(customers))).otherwise(c)
+    custkey = F.when(F.pmod(c1, F.lit(3)) == 0, c1 - 1).otherwise(c1)
+
+    def charge(j: int) -> Column:
+        price = retail_cents(rng.L_PART.uniform_at(1, parts, before, j)) * rng.L_QTY.uniform_at(1, 50, before, j)
+        net = F.floor(price * (F.lit(100) - rng.L_DISCOUNT.uniform_at(0, 10, before, j)) / 100)
+        return F.floor(net * (F.lit(100) + rng.L_TAX.uniform_at(0, 8, before, j)) / 100).cast("bigint")
+
+    total = reduce(add, (F.when(n_lines >= j, charge(j)).otherwise(0) for j in LINE_NUMBERS))
+    shipped = reduce(add, (((n_lines >= j) & (_ship_day(before, j) <= dists.CURRENT_DAY)).cast("int") for j in LINE_NUMBERS))
+    status = F.when(shipped == n_lines, "F").when(shipped == 0, "O").otherwise("P")
+    clerks = max(int(sf * dists.CLERKS_PER_SCALE), dists.CLERKS_PER_SCALE)
+    return rows.select(
+        "o_orderkey",
+        custkey.alias("o_custkey"),
         status.alias("o_orderstatus"),
         _money(total).alias("o_totalprice"),
         _day(F.col("odate")).alias("o_orderdate"),
-        "o_orderpriority", "o_clerk",
+        rng.O_PRIORITY.pick_at(dists.PRIORITIES, first).alias("o_orderpriority"),
+        F.format_string("Clerk#%09d", rng.O_CLERK.uniform_at(1, clerks, first)).alias("o_clerk"),
         F.lit(0).alias("o_shippriority"),
-        prose(F.col("o_orderkey"), "orders_comment", rng.O_COMMENT.uniform(lo_o, hi_o, r, 2)).alias("o_comment"),
-        "lines",
+        _comment(rng.O_COMMENT, "orders", F.col("o_orderkey"), r).alias("o_comment"),
     )
 
 
-def _orders(df: DataFrame) -> DataFrame:
-    return df.select(*schema.column_names("orders"))
-
-
-def _lines(df: DataFrame) -> DataFrame:
-    l = F.col("l")
-    return df.select("o_orderkey", F.explode("lines").alias("l")).select(
+def _lines(rows: DataFrame, sf: float) -> DataFrame:
+    """Lines of the orders of :func:`_order_rows`. Each is a row of its own
+    before its columns are drawn."""
+    parts, suppliers = row_count("part", sf), row_count("supplier", sf)
+    before, j, p = F.col("before"), F.col("j"), F.col("power")
+    cut = dists.CURRENT_DAY
+    steps = F.array(*[F.lit(pow(rng.MULTIPLIER, k, rng.MODULUS)).cast("bigint") for k in LINE_NUMBERS])
+    # Only lines received by the cut draw a return flag, so the draw number is
+    # the count of such lines up to this one.
+    flag_draw = reduce(add, (((j >= k) & (_receipt_day(before, k) <= cut)).cast("int") for k in LINE_NUMBERS))
+    lines = (
+        rows.select("o_orderkey", "odate", "before", F.explode(F.sequence(F.lit(1), F.col("n_lines"))).alias("j"))
+        .select("*", rng.times(before, F.element_at(steps, j.cast("int"))).alias("power"))
+        .select(
+            "o_orderkey", "odate", "before", "j", "power",
+            rng.L_PART.uniform_at(1, parts, p).alias("partkey"),
+            rng.L_QTY.uniform_at(1, 50, p).alias("quantity"),
+            _ship_day(p).alias("ship"), _receipt_day(p).alias("receipt"),
+            F.element_at(steps, F.greatest(flag_draw, F.lit(1))).alias("flag_step"),
+        )
+    )
+    partkey, quantity, ship, receipt = (F.col(c) for c in ("partkey", "quantity", "ship", "receipt"))
+    flag = rng.L_FLAG.pick_at(dists.RETURN_FLAGS, rng.times(before, F.col("flag_step")))
+    # Comments have twice the budget and use every other draw.
+    length = rng.L_COMMENT.uniform_at(*_length("lineitem"), rng.times(p, p))
+    return lines.select(
         F.col("o_orderkey").alias("l_orderkey"),
-        l["partkey"].alias("l_partkey"),
-        l["suppkey"].alias("l_suppkey"),
-        l["j"].cast("int").alias("l_linenumber"),
-        l["quantity"].cast("decimal(15,2)").alias("l_quantity"),
-        _money(l["price"]).alias("l_extendedprice"),
-        _money(l["discount"]).alias("l_discount"),
-        _money(l["tax"]).alias("l_tax"),
-        l["flag"].alias("l_returnflag"),
-        l["status"].alias("l_linestatus"),
-        _day(l["ship"]).alias("l_shipdate"),
-        _day(l["commit"]).alias("l_commitdate"),
-        _day(l["receipt"]).alias("l_receiptdate"),
-        l["instruct"].alias("l_shipinstruct"),
-        l["mode"].alias("l_shipmode"),
-        prose(F.col("o_orderkey") * 8 + l["j"], "lineitem_comment", l["comment_length"]).alias("l_comment"),
+        partkey.alias("l_partkey"),
+        offer_supplier(partkey, rng.L_SUPP.uniform_at(0, 3, p), suppliers).alias("l_suppkey"),
+        j.cast("int").alias("l_linenumber"),
+        quantity.cast("decimal(15,2)").alias("l_quantity"),
+        _money(retail_cents(partkey) * quantity).alias("l_extendedprice"),
+        _money(rng.L_DISCOUNT.uniform_at(0, 10, p)).alias("l_discount"),
+        _money(rng.L_TAX.uniform_at(0, 8, p)).alias("l_tax"),
+        F.when(receipt <= cut, flag).otherwise(F.lit("N")).alias("l_returnflag"),
+        F.when(ship <= cut, "F").otherwise("O").alias("l_linestatus"),
+        _day(ship).alias("l_shipdate"),
+        _day(F.col("odate") + rng.L_COMMIT.uniform_at(30, 90, p)).alias("l_commitdate"),
+        _day(receipt).alias("l_receiptdate"),
+        rng.L_INSTRUCT.pick_at(dists.INSTRUCTIONS, p).alias("l_shipinstruct"),
+        rng.L_MODE.pick_at(dists.SHIP_MODES, p).alias("l_shipmode"),
+        prose(F.col("o_orderkey") * 8 + j, "lineitem_comment", length).alias("l_comment"),
     )
 
 
 def gen_orders_and_lines(spark: SparkSession, sf: float, lo: int = 1, hi: int | None = None, tasks=None):
     """``(orders, lineitem)`` for order numbers ``lo..hi``."""
-    both = _orders_with_lines(spark, sf, lo, hi or row_count("orders", sf), tasks, 0, F.col("i"))
-    return _orders(both), _lines(both)
+    rows = _order_rows(spark, lo, hi or row_count("orders", sf), tasks, 0, F.col("i"))
+    return _orders(rows, sf), _lines(rows, sf)
 
 
 def generate_warehouse(spark: SparkSession, sf: float, tasks: int | None = None) -> Warehouse:
@@ -372,10 +369,9 @@ def gen_chunk(spark: SparkSession, table: str, sf: float, chunks: int, step: int
     """Chunk ``step`` (from 1) of ``chunks`` of a table: an equal share of
     its row numbers, identical to the same rows of a full run. Lineitem
     chunks are ranges of orders."""
-    base = "part" if table == "partsupp" else ("orders" if table == "lineitem" else table)
     if table in ("region", "nation"):
         return gen_region(spark) if table == "region" else gen_nation(spark)
-    n = row_count(base, sf)
+    n = row_count(BASE_TABLES.get(table, table), sf)
     lo = (step - 1) * n // chunks + 1
     hi = step * n // chunks
     if table in ("orders", "lineitem"):
@@ -399,13 +395,11 @@ def gen_refresh_batch(spark: SparkSession, sf: float, batch: int):
     k = refresh_size(sf)
     lo, hi = (batch - 1) * k + 1, batch * k
     base_orders = row_count("orders", sf)
-    both = _orders_with_lines(
-        spark, sf, lo, hi, None, 1 + batch // 1000, F.col("i") + F.lit(base_orders)
-    )
+    rows = _order_rows(spark, lo, hi, None, 1 + batch // 1000, F.col("i") + F.lit(base_orders))
     deletes = _rows(spark, lo, hi, None).select(
         F.lit(batch).alias("batch"), sparse_key(F.col("i"), batch // 1000).alias("o_orderkey")
     )
-    return _orders(both), _lines(both), deletes
+    return _orders(rows, sf), _lines(rows, sf), deletes
 
 
 def fingerprint(df: DataFrame, key: list[str]) -> DataFrame:
@@ -433,8 +427,6 @@ def check_reproducible(
     equal rows mean parallelism changes nothing. Each run is written under
     ``root`` first and fingerprinted from storage, so every job plans one
     generation only."""
-    from functools import reduce
-
     parts = []
     for table in tables:
         key = list(schema.PRIMARY_KEYS[table])
