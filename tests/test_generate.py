@@ -132,6 +132,13 @@ def test_chunks_and_task_counts_agree(spark, tmp_path):
         assert len(runs) == 1
 
 
+def test_checked_task_counts_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gen, "ROWS_PER_CHECK", 150)
+    found = gen.check_reproducible(spark, 0.002, str(tmp_path), tables=("part",), parallelisms=(1, 2), chunks=2).collect()
+    assert sorted(r.run for r in found) == ["2 chunks", "3 tasks", "6 tasks"]
+    assert len({(r.row_count, r.checksum, r.last_row) for r in found}) == 1
+
+
 def test_lines_share_their_powers(spark):
     """Drawing each column from the start takes most of a run's time."""
     _, lines = gen.gen_orders_and_lines(spark, 0.01)

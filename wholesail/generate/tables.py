@@ -29,6 +29,7 @@ from wholesail.generate import dists, rng
 from wholesail.generate.prose import prose, random_text
 
 ROWS_PER_TASK = 50_000
+ROWS_PER_CHECK = 200_000
 # Tables whose rows are made from the row numbers of another.
 BASE_TABLES = {"partsupp": "part", "lineitem": "orders"}
 EPOCH = dt.date(dists.START_YEAR, 1, 1)
@@ -424,14 +425,16 @@ def check_reproducible(
 ) -> DataFrame:
     """Fingerprints of tables generated with different task counts, and of
     the same table assembled from ``chunks`` separately generated chunks;
-    equal rows mean parallelism changes nothing. Each run is written under
+    equal rows mean parallelism changes nothing. ``parallelisms`` count tasks
+    for each ``ROWS_PER_CHECK`` rows, so no task grows with the table. Each run is written under
     ``root`` first and fingerprinted from storage, so every job plans one
     generation only."""
     parts = []
     for table in tables:
         key = list(schema.PRIMARY_KEYS[table])
+        slices = -(-row_count(BASE_TABLES.get(table, table), sf) // ROWS_PER_CHECK)
         runs = {}
-        for tasks in parallelisms:
+        for tasks in (n * slices for n in parallelisms):
             path = f"{root}/{table}/tasks={tasks}"
             if table in ("orders", "lineitem"):
                 o, l = gen_orders_and_lines(spark, sf, tasks=tasks)
