@@ -184,3 +184,21 @@ def test_a_stopped_load_goes_on(spark, sf001):
     assert same == paths and again.collect() == report.collect()
     assert spark.read.text(load_log(dest)).count() == 1
     assert loaded_tables(spark, dest)["region"].count() == t["region"].count()
+
+
+def test_rows_without_a_repeated_key_are_not_shuffled(spark, tmp_path, monkeypatch):
+    """Beside the orders themselves, only the few repeated keys are joined."""
+    from wholesail.operators.constraints import split_repeated
+
+    monkeypatch.setitem(schema.PRIMARY_KEYS, "region", ["r_regionkey"])
+    rows = [(1, "A", "x"), (1, "A", "y"), (2, "B", "z"), (None, "C", "z"), (None, "C", "z")]
+    df = spark.createDataFrame(rows, schema.struct_type("region"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        unique, beyond = split_repeated(df, "region", f"{tmp_path}/repeated")
+        assert "SortMergeJoin" not in unique._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, unique.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
+    assert [tuple(r) for r in beyond.collect()] == [rows[1]]
