@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from wholesail import jobs, schema
@@ -125,3 +126,11 @@ def test_curve_lets_every_column_skip_files(spark, odd):
     shares = {r.column_name: r.share_read for r in layouts.skipping_report(stored, jobs.LINE_FILTERS).collect()}
     # A filter on any one of the columns skips most files.
     assert shares.keys() == set(jobs.LINE_FILTERS) and max(shares.values()) < 0.5
+
+
+def test_only_ranges_near_a_change_are_read(spark, tmp_path):
+    before = spark.range(10_000).select(F.col("id").alias("k"), F.lit("a").alias("v"))
+    after = before.filter("k % 1000 <> 7")
+    trees = [versions.checksum_tree(df, "k", f"{tmp_path}/{i}", versions.FEW_LEAF_KEYS) for i, df in enumerate((before, after))]
+    ranges = versions.differing_ranges(*trees)
+    assert ranges.count() * versions.FEW_LEAF_KEYS < 1000
